@@ -46,9 +46,19 @@ def try_date(c: Column | str) -> Column:
     return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+# White space trimmed from both ends of text values: space, tab, newline, vertical tab,
+# form feed, carriage return.
+WHITESPACE = " \t\n\u000b\f\r"
+
+
+def trim_ws(c: Column | str) -> Column:
+    """Text without white space at either end."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
+
+
 def clean_text(c: Column | str) -> Column:
     """Trimmed text, with the empty string turned into NULL."""
-    t = F.trim(_col(c))
+    t = trim_ws(c)
     return F.when(t != "", t)
 
 
