@@ -3,6 +3,7 @@ the reason label of the first failing rule."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,19 +15,23 @@ UNKNOWN_REASON = "Unknown Data Issue"
 
 @dataclass(frozen=True)
 class Rule:
-    """``failed`` is true (never NULL) when the row breaks the rule."""
+    """``test()`` is true (never NULL) when the row breaks the rule."""
 
     reason: str
-    failed: Column
+    test: Callable[[], Column]
+
+    @property
+    def failed(self) -> Column:
+        return self.test()
 
 
 def required(column: str, reason: str) -> Rule:
-    return Rule(reason, F.col(column).isNull())
+    return Rule(reason, lambda: F.col(column).isNull())
 
 
 def non_negative(column: str, reason: str) -> Rule:
     """NULL or below zero fails; zero is valid."""
-    return Rule(reason, F.col(column).isNull() | (F.col(column) < 0))
+    return Rule(reason, lambda: F.col(column).isNull() | (F.col(column) < 0))
 
 
 # Validation of the sales feed, in the order the reasons are reported.
