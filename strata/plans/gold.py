@@ -91,12 +91,15 @@ def purchase_behavior(users: DataFrame, orders: DataFrame) -> DataFrame:
 
 def rfm_scores(behavior: DataFrame) -> DataFrame:
     """1-5 scores on recency, frequency and spend against quintile cut points."""
+    from strata.session import checkpoint_root
+
+    checkpoint_root(behavior.sparkSession)
     buyers = behavior.where(F.col("order_count") >= 1).select(
         "user_id",
         F.col("days_since_last").alias("recency_days"),
         F.col("order_count").alias("frequency"),
         F.col("total_spend").alias("monetary"),
-    )
+    ).checkpoint()  # read once per cut-point pass
     probs = [0.2, 0.4, 0.6, 0.8]
 
     def score(c: str) -> Column:

@@ -1,16 +1,16 @@
 """Silver tables: cleaned text, normalised codes, one current row per key.
 
 Builders take bronze DataFrames and return (silver rows, quarantined rows); nothing is
-collected. "Latest version per key" is an aggregate (``max_by`` over an ordering struct),
-which Spark combines map-side before the shuffle, so only one candidate per key and task
-crosses the network even when a key repeats many times.
+collected. "Latest version per key" is a top-1 per key (``row_number() = 1``), which Spark limits
+map-side before the shuffle, so only one candidate per key and task crosses the network
+even when a key repeats many times.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.casts import clean_text, trim_ws
@@ -22,11 +22,17 @@ QUARANTINE_REASON = "null_key"
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """One row per key: the row with the greatest ``order`` tuple (exact duplicates count once)."""
+    """One row per key: the row with the greatest ``order`` tuple (exact duplicates count once).
+
+    ``row_number() = 1`` lets Spark keep only each task's best row per key before the
+    shuffle (a partial ``WindowGroupLimit``), so a key repeated many times costs one row
+    per task on the network. A row hash breaks remaining ties the same way whatever the
+    partitioning.
+    """
     value_cols = [c for c in df.columns if c not in keys]
-    ordering = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order], F.struct(*value_cols).alias("_all"))
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), ordering).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols]).select(*df.columns)
+    by = [(F.col(o) if isinstance(o, str) else o).desc() for o in order] + [F.xxhash64(*value_cols).desc()]
+    w = Window.partitionBy(*keys).orderBy(*by)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def split_null_keys(df: DataFrame, keys: Sequence[str], table: str) -> tuple[DataFrame, DataFrame]:
@@ -114,7 +120,7 @@ def campaign_touches(bronze_touches: DataFrame) -> DataFrame:
     )
     value_cols = [c for c in t.columns if c != "touch_id"]
     picked = t.groupBy("touch_id").agg(
-        F.max_by(F.struct(*value_cols), F.struct("exported_at", "export_file", F.struct(*value_cols))).alias("_row"),
+        F.max_by(F.struct(*value_cols), F.struct("exported_at", "export_file", F.xxhash64(*value_cols))).alias("_row"),
         F.min("exported_at").alias("first_exported_at"),
     )
     cols = [c for c in value_cols if c not in ("exported_at", "export_file")]
