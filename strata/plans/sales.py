@@ -118,7 +118,12 @@ def load_bronze(
     spark: SparkSession, root: str, manifest: DataFrame, run_dir: str, spec: landing.LandingSpec = landing.SALES_FIELDS
 ) -> DataFrame:
     """Typed rows of the manifest's loaded files with lineage; drops no row."""
-    staged = _write_once(landing.typed(landing.scan_raw(spark, root, spec), spec), f"{run_dir}/bronze")
+    return bronze_from_raw(landing.scan_raw(spark, root, spec), manifest, run_dir, spec)
+
+
+def bronze_from_raw(raw: DataFrame, manifest: DataFrame, run_dir: str, spec: landing.LandingSpec) -> DataFrame:
+    """Materialises typed rows once, then attaches row numbers and file lineage."""
+    staged = _write_once(landing.typed(raw, spec), f"{run_dir}/bronze")
     loaded = manifest.where("loaded").select("_path", "file_name", "stg_modified_ts", "file_content_key")
     lineage = _write_once(landing.split_lineage(staged, loaded).coalesce(1), f"{run_dir}/lineage")
     return landing.with_lineage(staged, lineage, lineage.count(), spec)
@@ -226,22 +231,26 @@ def run_sales_elt(
     run_dir = f"{paths.state.rstrip('/')}/run={run_id}"
     manifest = list_landing(spark, paths, run_dir, spec)
     bronze = load_bronze(spark, paths.landing, manifest, run_dir, spec)
-    bronze.createOrReplaceTempView("sales_bronze")
+    result = process_bronze(spark, paths, run_id, run_dir, run_ts, bronze, merge_spec)
+    if archive_files:
+        result.moves = archive_landing(spark, manifest, paths, run_dir, run_ts)
+    return result
 
+
+def process_bronze(
+    spark: SparkSession, paths: SalesPaths, run_id: str, run_dir: str, run_ts, bronze: DataFrame,
+    merge_spec: merge.MergeSpec = merge.SALES_MERGE,
+) -> SalesRun:
+    """Quarantine, deduplicate and upsert one run's typed rows."""
+    bronze.createOrReplaceTempView("sales_bronze")
     rejects = quarantine(bronze, run_ts)
     append_rejects(rejects, paths.errors, run_id)
-
     latest = latest_valid(bronze)
     latest.createOrReplaceTempView("sales_dedup")
-
     staged, months = stage_merge(spark, latest.drop("rn"), paths, run_dir, run_ts, merge_spec)
     publish_merge(staged, paths, run_id, merge_spec)
     processed = read_processed(spark, paths.processed, processed_schema(latest.schema)).select(*merge_spec.columns)
-
-    result = SalesRun(run_id, bronze, rejects, latest, staged, processed, None, months)
-    if archive_files:
-        result.moves = archive_landing(spark, manifest, paths, run_dir, run_ts)
-    return result
+    return SalesRun(run_id, bronze, rejects, latest, staged, processed, None, months)
 
 
 def with_merge_options(null_safe: bool = False, newer_only: bool = False) -> merge.MergeSpec:
