@@ -292,7 +292,10 @@ SELECT p.product_type, BL.channel, grouping(p.product_type) = 1 AS all_types, gr
 FROM BL LEFT JOIN P p ON BL.product_id = p.product_id GROUP BY CUBE (p.product_type, BL.channel)"""
 
 _HIST = f"""V AS (SELECT DISTINCT ON (order_id, updated_at) * FROM ({silver.SILVER_ORDERS_CLEAN_SQL})
-       ORDER BY order_id, updated_at, extract_date DESC, status DESC NULLS LAST),
+       ORDER BY order_id, updated_at, extract_date DESC NULLS LAST, status DESC NULLS LAST, user_id DESC NULLS LAST,
+         order_ts DESC NULLS LAST, channel DESC NULLS LAST, currency DESC NULLS LAST, subtotal DESC NULLS LAST,
+         discount DESC NULLS LAST, shipping DESC NULLS LAST, total_amount DESC NULLS LAST,
+         payment_method DESC NULLS LAST, coupon_code DESC NULLS LAST),
 H AS (SELECT order_id, updated_at AS valid_from, lead(updated_at) OVER (PARTITION BY order_id ORDER BY updated_at) AS valid_to,
              status, total_amount FROM V)"""
 

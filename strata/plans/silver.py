@@ -24,17 +24,24 @@ QUARANTINE_REASON = "null_key"
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (exact duplicates count once).
 
-    ``row_number() = 1`` lets Spark keep only each task's best row per key before the
-    shuffle (a partial ``WindowGroupLimit``), so a key repeated many times costs one row
-    per task on the network. A row hash breaks remaining ties the same way whatever the
-    partitioning.
+    Versions that tie on ``order`` but differ elsewhere are ranked by their remaining
+    columns in table order, greatest first and NULL last, so the choice never depends on
+    partitioning. ``row_number() = 1`` lets Spark keep only each task's best row per key
+    before the shuffle (a partial ``WindowGroupLimit``), so a key repeated many times costs
+    one row per task on the network.
     """
-    value_cols = [c for c in df.columns if c not in keys]
-    by = [(F.col(o) if isinstance(o, str) else o).desc() for o in order] + [F.xxhash64(*value_cols).desc()]
+    named = [o for o in order if isinstance(o, str)]
+    rest = [c for c in df.columns if c not in keys and c not in named and not _is_map(df, c)]
+    by = [(F.col(o) if isinstance(o, str) else o).desc_nulls_last() for o in order]
+    by += [F.col(c).desc_nulls_last() for c in rest]
     w = Window.partitionBy(*keys).orderBy(*by)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def _is_map(df: DataFrame, column: str) -> bool:
+    return df.schema[column].dataType.typeName() == "map"
+
+
 def split_null_keys(df: DataFrame, keys: Sequence[str], table: str) -> tuple[DataFrame, DataFrame]:
     """(rows with every key part set, rows with a NULL key part and a reason)."""
     null_key = F.lit(False)
@@ -118,13 +125,10 @@ def campaign_touches(bronze_touches: DataFrame) -> DataFrame:
         F.col("props")["revenue"].try_cast("decimal(12,2)").alias("revenue"),
         "exported_at", "export_file",
     )
-    value_cols = [c for c in t.columns if c != "touch_id"]
-    picked = t.groupBy("touch_id").agg(
-        F.max_by(F.struct(*value_cols), F.struct("exported_at", "export_file", F.xxhash64(*value_cols))).alias("_row"),
-        F.min("exported_at").alias("first_exported_at"),
-    )
-    cols = [c for c in value_cols if c not in ("exported_at", "export_file")]
-    return picked.select("touch_id", *[F.col(f"_row.{c}").alias(c) for c in cols], "first_exported_at")
+    first = t.groupBy("touch_id").agg(F.min("exported_at").alias("first_exported_at"))
+    latest = latest_per_key(t, ["touch_id"], ["exported_at", "export_file"])
+    cols = [c for c in t.columns if c not in ("touch_id", "exported_at", "export_file")]
+    return latest.join(first, "touch_id").select("touch_id", *cols, "first_exported_at")
 
 
 def bronze_touches(spark: SparkSession, tables_root: str) -> tuple[DataFrame, DataFrame]:
@@ -217,7 +221,9 @@ SELECT DISTINCT ON (user_id) * FROM (
   SELECT user_id, {_c('email', 'lower')}, {_c('full_name')}, {_c('phone')}, {_c('country_code', 'upper')},
          signup_ts, updated_at, {_c('status', 'lower')}, marketing_opt_in, {_c('loyalty_tier', 'lower')}, birth_date
   FROM user_accounts WHERE user_id IS NOT NULL)
-ORDER BY user_id, updated_at DESC"""
+ORDER BY user_id, updated_at DESC NULLS LAST, email DESC NULLS LAST, full_name DESC NULLS LAST, phone DESC NULLS LAST,
+  country_code DESC NULLS LAST, signup_ts DESC NULLS LAST, status DESC NULLS LAST, marketing_opt_in DESC NULLS LAST,
+  loyalty_tier DESC NULLS LAST, birth_date DESC NULLS LAST"""
 
 SILVER_ORDERS_CLEAN_SQL = f"""
 SELECT order_id, user_id, order_ts, {_c('status', 'lower')}, {_c('channel', 'lower')}, {_c('currency', 'upper')},
@@ -227,18 +233,24 @@ FROM order_headers WHERE order_id IS NOT NULL"""
 
 SILVER_ORDERS_SQL = f"""
 SELECT DISTINCT ON (order_id) * FROM ({SILVER_ORDERS_CLEAN_SQL})
-ORDER BY order_id, updated_at DESC, extract_date DESC, status DESC NULLS LAST"""
+ORDER BY order_id, updated_at DESC NULLS LAST, extract_date DESC NULLS LAST, status DESC NULLS LAST,
+  user_id DESC NULLS LAST, order_ts DESC NULLS LAST, channel DESC NULLS LAST, currency DESC NULLS LAST,
+  subtotal DESC NULLS LAST, discount DESC NULLS LAST, shipping DESC NULLS LAST, total_amount DESC NULLS LAST,
+  payment_method DESC NULLS LAST, coupon_code DESC NULLS LAST"""
 
 SILVER_ORDER_LINES_SQL = """
 SELECT DISTINCT ON (order_id, line_no) * FROM order_lines WHERE order_id IS NOT NULL AND line_no IS NOT NULL
-ORDER BY order_id, line_no, updated_at DESC, extract_date DESC, quantity DESC"""
+ORDER BY order_id, line_no, updated_at DESC NULLS LAST, extract_date DESC NULLS LAST, quantity DESC NULLS LAST,
+  product_id DESC NULLS LAST, unit_price DESC NULLS LAST, discount_pct DESC NULLS LAST"""
 
 SILVER_PRODUCTS_SQL = f"""
 SELECT DISTINCT ON (product_id) * FROM (
   SELECT product_id, {_c('sku')}, {_c('product_name')}, {_c('product_type', 'lower')}, {_c('brand')},
          list_price, cost, is_active, updated_at
   FROM product_catalog WHERE product_id IS NOT NULL)
-ORDER BY product_id, updated_at DESC"""
+ORDER BY product_id, updated_at DESC NULLS LAST, sku DESC NULLS LAST, product_name DESC NULLS LAST,
+  product_type DESC NULLS LAST, brand DESC NULLS LAST, list_price DESC NULLS LAST, cost DESC NULLS LAST,
+  is_active DESC NULLS LAST"""
 
 
 def _kv_valid(table: str, key: str) -> str:
@@ -273,7 +285,10 @@ SELECT ticket_id, user_id, lower(trim(email, {WS})) AS email, order_id, opened_a
        status, priority, csat, escalated, coalesce(tags, []) AS tags, coalesce(messages, []) AS messages,
        exported_at AS last_exported_at
 FROM (SELECT DISTINCT ON (ticket_id) * FROM ({BRONZE_TICKETS_SQL})
-      ORDER BY ticket_id, updated_at DESC NULLS LAST, exported_at DESC, export_file DESC)"""
+      ORDER BY ticket_id, updated_at DESC NULLS LAST, exported_at DESC NULLS LAST, export_file DESC NULLS LAST,
+        user_id DESC NULLS LAST, email DESC NULLS LAST, order_id DESC NULLS LAST, opened_at DESC NULLS LAST,
+        channel DESC NULLS LAST, category DESC NULLS LAST, status DESC NULLS LAST, priority DESC NULLS LAST,
+        csat DESC NULLS LAST, escalated DESC NULLS LAST, tags DESC NULLS LAST, messages DESC NULLS LAST)"""
 
 BRONZE_TOUCHES_SQL = f"""
 SELECT export_file, exported_at,
@@ -297,7 +312,10 @@ FROM ({_kv_valid('campaign_exports', 'touch_id')})"""
 SILVER_CAMPAIGN_TOUCHES_SQL = f"""
 WITH b AS ({BRONZE_TOUCHES_SQL}),
 first AS (SELECT touch_id, min(exported_at) AS first_exported_at FROM b GROUP BY touch_id),
-latest AS (SELECT DISTINCT ON (touch_id) * FROM b ORDER BY touch_id, exported_at DESC, export_file DESC)
+latest AS (SELECT DISTINCT ON (touch_id) * FROM b ORDER BY touch_id, exported_at DESC NULLS LAST, export_file DESC NULLS LAST,
+  campaign_id DESC NULLS LAST, user_id DESC NULLS LAST, anon_id DESC NULLS LAST, channel DESC NULLS LAST,
+  event DESC NULLS LAST, ts DESC NULLS LAST, cost DESC NULLS LAST, variant DESC NULLS LAST,
+  props['device'] DESC NULLS LAST, props['link'] DESC NULLS LAST, TRY_CAST(props['revenue'] AS DECIMAL(12,2)) DESC NULLS LAST)
 SELECT l.touch_id, campaign_id, user_id, anon_id, channel, event, ts, cost, variant,
        props['device'] AS device, props['link'] AS link, TRY_CAST(props['revenue'] AS DECIMAL(12,2)) AS revenue,
        f.first_exported_at

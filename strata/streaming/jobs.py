@@ -67,7 +67,10 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
 def winners_by_key(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the greatest version by ``order`` seen so far (held in the state store)."""
     value_cols = [c for c in stream.columns if c not in keys]
-    ordering = F.struct(*[F.col(o) for o in order], F.xxhash64(*value_cols).alias("_h"))
+    # Same ranking as the batch tables: the order columns, then the remaining columns
+    # (a NULL ranks below any value).
+    rest = [c for c in value_cols if c not in order and stream.schema[c].dataType.typeName() != "map"]
+    ordering = F.struct(*[F.col(o) for o in order], *[F.col(c) for c in rest])
     agg = stream.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), ordering).alias("_row"))
     return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
 
