@@ -1,13 +1,15 @@
 """Type-tagged key-value items: ``{"Item": {attr: {TAG: value}}}``.
 
 Tags: ``S`` string, ``N`` number written as text, ``BOOL``, ``NULL``, ``L`` list, ``M`` map.
-Each export line is parsed once into a VARIANT (``try_parse_json``: NULL for text that is
-not valid JSON); attributes are then read with ``try_variant_get`` paths, so a missing
+A line is valid when it parses as JSON (``try_parse_json``); its attributes are then read in
+one ``from_json`` pass against a typed schema of the attributes the table uses, so a missing
 attribute or a NULL tag simply yields NULL.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,38 +17,41 @@ from pyspark.sql import functions as F
 TAGGED_SCALAR = "struct<S:string,N:string,BOOL:boolean,NULL:boolean>"
 
 
-def parse(item: Column | str) -> Column:
-    """The export line as a VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(F.col(item) if isinstance(item, str) else item)
-
-
-def has_item(v: Column) -> Column:
-    """True for a JSON object whose ``Item`` is an object."""
-    text = F.try_variant_get(v, "$.Item", "string")
-    return F.coalesce(text.startswith("{"), F.lit(False))
-
-
-def s(v: Column, name: str) -> Column:
-    """String attribute, text unchanged."""
-    return F.try_variant_get(v, f"$.Item.{name}.S", "string")
-
+@dataclass(frozen=True)
+class Attr:
+    """One attribute: its name, how it is tagged and what it becomes.
 
-def n(v: Column, name: str, dtype: str) -> Column:
-    """Number attribute, read from its text as ``dtype``."""
-    return F.try_variant_get(v, f"$.Item.{name}.N", "string").try_cast(dtype)
+    ``kind``: ``text`` (S), ``number`` (N, cast to ``dtype``), ``bool`` (BOOL), ``time``
+    (S holding ISO-8601 text, read as UTC), ``map`` (M of scalars as text), ``list`` (L of
+    scalars as text) or ``records`` (L of M with the string ``fields``).
+    """
 
+    name: str
+    kind: str
+    dtype: str = "string"
+    fields: tuple = ()
 
-def n_text(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.Item.{name}.N", "string")
 
+def _tag_schema(a: Attr) -> str:
+    if a.kind in ("text", "time"):
+        return "struct<S:string,NULL:boolean>"
+    if a.kind == "number":
+        return "struct<N:string,NULL:boolean>"
+    if a.kind == "bool":
+        return "struct<BOOL:boolean,NULL:boolean>"
+    if a.kind == "map":
+        return f"struct<M:map<string,{TAGGED_SCALAR}>,NULL:boolean>"
+    if a.kind == "list":
+        return f"struct<L:array<{TAGGED_SCALAR}>,NULL:boolean>"
+    if a.kind == "records":
+        inner = ",".join(f"`{f}`:struct<S:string>" for f, _ in a.fields)
+        return f"struct<L:array<struct<M:struct<{inner}>>>,NULL:boolean>"
+    raise ValueError(a.kind)
 
-def boolean(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.Item.{name}.BOOL", "boolean")
 
-
-def iso_time(v: Column, name: str) -> Column:
-    """ISO-8601 string attribute read as a UTC timestamp."""
-    return F.try_to_timestamp(s(v, name))
+def item_schema(attrs: tuple[Attr, ...]) -> str:
+    """DDL of ``{"Item": {...}}`` holding exactly these attributes."""
+    return "struct<Item:struct<" + ",".join(f"`{a.name}`:{_tag_schema(a)}" for a in attrs) + ">>"
 
 
 def tagged_text(t: Column) -> Column:
@@ -54,20 +59,26 @@ def tagged_text(t: Column) -> Column:
     return F.coalesce(t["S"], t["N"], t["BOOL"].cast("string"))
 
 
-def string_map(v: Column, name: str) -> Column:
-    """``M`` attribute as ``map<string,string>`` of the inner values' text."""
-    m = F.try_variant_get(v, f"$.Item.{name}.M", f"map<string,{TAGGED_SCALAR}>")
-    return F.transform_values(m, lambda _, x: tagged_text(x))
-
-
-def string_list(v: Column, name: str) -> Column:
-    """``L`` attribute of ``S`` values as ``array<string>``, in the given order."""
-    arr = F.try_variant_get(v, f"$.Item.{name}.L", f"array<{TAGGED_SCALAR}>")
-    return F.transform(arr, tagged_text)
-
-
-def map_list(v: Column, name: str, fields: dict[str, str]) -> Column:
-    """``L`` attribute of ``M`` elements as an array of structs of their string fields."""
-    inner = ",".join(f"`{f}`:struct<S:string>" for f in fields)
-    arr = F.try_variant_get(v, f"$.Item.{name}.L", f"array<struct<M:struct<{inner}>>>")
-    return F.transform(arr, lambda e: F.struct(*[e["M"][f]["S"].alias(alias) for f, alias in fields.items()]))
+def value(item: Column, a: Attr) -> Column:
+    """The attribute's value from the parsed ``Item`` struct."""
+    t = item[a.name]
+    if a.kind == "text":
+        return t["S"]
+    if a.kind == "time":
+        return F.try_to_timestamp(t["S"])
+    if a.kind == "number":
+        return t["N"].try_cast(a.dtype)
+    if a.kind == "bool":
+        return t["BOOL"]
+    if a.kind == "map":
+        return F.transform_values(t["M"], lambda _, x: tagged_text(x))
+    if a.kind == "list":
+        return F.transform(t["L"], tagged_text)
+    if a.kind == "records":
+        return F.transform(t["L"], lambda e: F.struct(*[e["M"][f]["S"].alias(alias) for f, alias in a.fields]))
+    raise ValueError(a.kind)
+
+
+def is_json(item: Column) -> Column:
+    """True when the text is valid JSON."""
+    return F.try_parse_json(item).isNotNull()

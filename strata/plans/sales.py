@@ -162,15 +162,21 @@ def read_processed(spark: SparkSession, processed_path: str, schema: T.StructTyp
 
 
 def stage_merge(
-    spark: SparkSession, source: DataFrame, paths: SalesPaths, run_dir: str, run_ts, spec: merge.MergeSpec
+    spark: SparkSession, source: DataFrame, paths: SalesPaths, run_dir: str, run_ts, spec: merge.MergeSpec,
+    months_from: DataFrame | None = None,
 ) -> tuple[DataFrame, list]:
-    """Merges the deduplicated source into the months it touches and stages the result."""
+    """Merges the deduplicated source into the months it touches and stages the result.
+
+    ``months_from`` may give the valid rows before deduplication: order_date is part of the
+    key, so they fall in the same months, and reading them avoids computing the dedup twice.
+    """
     staged_path = f"{run_dir}/merged"
     source = source.withColumn("order_month", month_start("order_date"))
     schema = processed_schema(source.schema)
     if not fs.is_committed(staged_path):
         # Bounded by the calendar: one value per month the run's lines fall in.
-        months = [r[0] for r in source.select("order_month").distinct().collect()]
+        basis = source if months_from is None else months_from.select(month_start("order_date").alias("order_month"))
+        months = [r[0] for r in basis.select("order_month").distinct().collect()]
         target = read_processed(spark, paths.processed, schema).where(F.col("order_month").isin(months))
         merged = merge.merge_upsert(target, source, spec, ts_literal(run_ts))
         merged = merged.withColumn("order_month", month_start("order_date"))
@@ -247,7 +253,10 @@ def process_bronze(
     append_rejects(rejects, paths.errors, run_id)
     latest = latest_valid(bronze)
     latest.createOrReplaceTempView("sales_dedup")
-    staged, months = stage_merge(spark, latest.drop("rn"), paths, run_dir, run_ts, merge_spec)
+    staged_rows = spark.read.parquet(f"{run_dir}/bronze")
+    staged, months = stage_merge(
+        spark, latest.drop("rn"), paths, run_dir, run_ts, merge_spec, months_from=quality.filter_valid(staged_rows)
+    )
     publish_merge(staged, paths, run_id, merge_spec)
     processed = read_processed(spark, paths.processed, processed_schema(latest.schema)).select(*merge_spec.columns)
     return SalesRun(run_id, bronze, rejects, latest, staged, processed, None, months)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.casts import clean_text, trim_ws
 from strata.lake import Lake
-from strata.session import ensure_utc, read_table
+from strata.session import ensure_utc, read_table, spread
 from strata.sources import keyvalue
 
 QUARANTINE_REASON = "null_key"
@@ -132,12 +132,13 @@ def campaign_touches(bronze_touches: DataFrame) -> DataFrame:
 
 
 def bronze_touches(spark: SparkSession, tables_root: str) -> tuple[DataFrame, DataFrame]:
-    rows, bad = keyvalue.ingest(read_table(spark, tables_root, "campaign_exports"), keyvalue.CAMPAIGN_TOUCHES)
+    exports = spread(read_table(spark, tables_root, "campaign_exports"))
+    rows, bad = keyvalue.ingest(exports, keyvalue.CAMPAIGN_TOUCHES)
     return keyvalue.touch_rows(rows), bad
 
 
 def bronze_tickets(spark: SparkSession, tables_root: str) -> tuple[DataFrame, DataFrame]:
-    return keyvalue.ingest(read_table(spark, tables_root, "ticket_exports"), keyvalue.SUPPORT_TICKETS)
+    return keyvalue.ingest(spread(read_table(spark, tables_root, "ticket_exports")), keyvalue.SUPPORT_TICKETS)
 
 
 class Silver:

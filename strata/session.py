@@ -86,3 +86,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(out)
     sc._strata_shipped = True
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin repartitions a batch input that has fewer partitions than the cluster has
+    cores, before CPU-heavy per-row work such as JSON parsing. Inputs that already arrive
+    in many splits (the normal case on large data) pass through unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

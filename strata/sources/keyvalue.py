@@ -5,85 +5,80 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions import keyvalue as kv
+from strata.functions.keyvalue import Attr, is_json, item_schema, value
 
 
 @dataclass(frozen=True)
 class ExportSpec:
-    """A key-value export: its quarantine label, key attribute and typed columns."""
+    """A key-value export: its quarantine label, key attribute and typed attributes."""
 
     source: str
     key: str
-    columns: tuple  # (name, function of the parsed VARIANT -> Column)
-
-
-def _touch_columns():
-    return (
-        ("touch_id", lambda v: kv.s(v, "touch_id")),
-        ("campaign_id", lambda v: kv.s(v, "campaign_id")),
-        ("user_id", lambda v: kv.n(v, "user_id", "bigint")),
-        ("anon_id", lambda v: kv.s(v, "anon_id")),
-        ("channel", lambda v: kv.s(v, "channel")),
-        ("event", lambda v: kv.s(v, "event")),
-        ("ts", lambda v: kv.iso_time(v, "ts")),
-        ("cost", lambda v: kv.n(v, "cost", "decimal(10,4)")),
-        ("variant", lambda v: kv.s(v, "variant")),
-        ("props", lambda v: kv.string_map(v, "props")),
-    )
-
-
-def _ticket_columns():
-    return (
-        ("ticket_id", lambda v: kv.s(v, "ticket_id")),
-        ("user_id", lambda v: kv.n(v, "user_id", "bigint")),
-        ("email", lambda v: kv.s(v, "email")),
-        ("order_id", lambda v: kv.n(v, "order_id", "bigint")),
-        ("opened_at", lambda v: kv.iso_time(v, "opened_at")),
-        ("updated_at", lambda v: kv.iso_time(v, "updated_at")),
-        ("channel", lambda v: kv.s(v, "channel")),
-        ("category", lambda v: kv.s(v, "category")),
-        ("status", lambda v: kv.s(v, "status")),
-        ("priority", lambda v: kv.n(v, "priority", "int")),
-        ("csat", lambda v: kv.n(v, "csat", "int")),
-        ("escalated", lambda v: kv.boolean(v, "escalated")),
-        ("tags", lambda v: kv.string_list(v, "tags")),
-        ("messages", lambda v: kv.map_list(v, "messages", {"at": "at", "from": "sender", "body": "body"})),
-    )
+    attrs: tuple[Attr, ...]
 
 
 # Campaign touches of the enterprise-campaigns table.
-CAMPAIGN_TOUCHES = ExportSpec("campaigns", "touch_id", _touch_columns())
+CAMPAIGN_TOUCHES = ExportSpec(
+    "campaigns",
+    "touch_id",
+    (
+        Attr("touch_id", "text"),
+        Attr("campaign_id", "text"),
+        Attr("user_id", "number", "bigint"),
+        Attr("anon_id", "text"),
+        Attr("channel", "text"),
+        Attr("event", "text"),
+        Attr("ts", "time"),
+        Attr("cost", "number", "decimal(10,4)"),
+        Attr("variant", "text"),
+        Attr("props", "map"),
+    ),
+)
 # Tickets of the customer-support table.
-SUPPORT_TICKETS = ExportSpec("tickets", "ticket_id", _ticket_columns())
+SUPPORT_TICKETS = ExportSpec(
+    "tickets",
+    "ticket_id",
+    (
+        Attr("ticket_id", "text"),
+        Attr("user_id", "number", "bigint"),
+        Attr("email", "text"),
+        Attr("order_id", "number", "bigint"),
+        Attr("opened_at", "time"),
+        Attr("updated_at", "time"),
+        Attr("channel", "text"),
+        Attr("category", "text"),
+        Attr("status", "text"),
+        Attr("priority", "number", "int"),
+        Attr("csat", "number", "int"),
+        Attr("escalated", "bool"),
+        Attr("tags", "list"),
+        Attr("messages", "records", fields=(("at", "at"), ("from", "sender"), ("body", "body"))),
+    ),
+)
 
 QUARANTINE_COLUMNS = ["source", "export_file", "exported_at", "item", "reason"]
 
 
-def _parsed(exports: DataFrame) -> DataFrame:
-    return exports.select("export_file", "exported_at", "item", kv.parse("item").alias("_v"))
-
-
-def _status(spec: ExportSpec) -> Column:
-    v = F.col("_v")
-    return (
-        F.when(v.isNull() | ~kv.has_item(v), F.lit("invalid_json"))
-        .when(kv.s(v, spec.key).isNull(), F.lit("missing_key"))
-    )
-
-
 def ingest(exports: DataFrame, spec: ExportSpec) -> tuple[DataFrame, DataFrame]:
     """(typed rows of valid lines, quarantined lines) of one export.
 
-    A valid line is one JSON object with an ``Item`` holding the key attribute as an ``S``
-    value; repeats are kept. Lines are parsed once; both outputs derive from that pass.
+    A valid line is one JSON object with an ``Item`` object holding the key attribute as an
+    ``S`` value; repeats are kept. Other lines are quarantined as ``invalid_json`` or
+    ``missing_key``. Both outputs derive from the same parsing pass.
     """
-    parsed = _parsed(exports).withColumn("_reason", _status(spec))
-    v = F.col("_v")
+    parsed = exports.select(
+        "export_file", "exported_at", "item",
+        F.from_json("item", item_schema(spec.attrs))["Item"].alias("_item"),
+        is_json(F.col("item")).alias("_json"),
+    )
+    key = F.col("_item")[spec.key]["S"]
+    reason = F.when(~F.col("_json") | F.col("_item").isNull(), F.lit("invalid_json")).when(key.isNull(), F.lit("missing_key"))
+    parsed = parsed.withColumn("_reason", reason)
     rows = parsed.where(F.col("_reason").isNull()).select(
-        "export_file", "exported_at", *[fn(v).alias(name) for name, fn in spec.columns]
+        "export_file", "exported_at", *[value(F.col("_item"), a).alias(a.name) for a in spec.attrs]
     )
     bad = parsed.where(F.col("_reason").isNotNull()).select(
         F.lit(spec.source).alias("source"), "export_file", "exported_at", "item", F.col("_reason").alias("reason")
