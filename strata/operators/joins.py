@@ -1,0 +1,15 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Reference tables up to this many rows are shipped to every task instead of shuffled.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Marks a dimension for broadcast after checking its row count; larger ones are left to
+    the planner (adaptive execution then splits skewed join keys)."""
+    return F.broadcast(dim) if dim.count() <= max_rows else dim

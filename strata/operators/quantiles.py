@@ -3,21 +3,20 @@ narrow band.
 
 Spark's exact ``percentile`` merges every distinct value into one task. Here,
 ``percentile_approx`` brackets each wanted rank within a small fraction of n, one counting
-pass finds how many values lie below each bracket, and only the values inside the brackets
-(a small, bounded fraction of the rows) come to the driver to interpolate.
+pass finds how many values lie below each bracket, and the two order statistics needed for
+the interpolation are read from the bracket by a distributed sort (``orderBy`` + ``offset``
++ ``limit``). Only those two values per percentile reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ACCURACY = 20_000
-MAX_BAND_ROWS = 2_000_000
 
 
 def exact_percentiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[float | None]:
@@ -38,29 +37,27 @@ def exact_percentiles(df: DataFrame, column: str, probs: Sequence[float]) -> lis
         ranks.append((k0, min(k0 + 1, n - 1), h - k0))
     result: list[float | None] = [None] * len(probs)
     todo = list(range(len(probs)))
-    for _ in range(8):
+    while todo:
         counts = vals.agg(
             *[F.count_if(F.col("x") < F.lit(spans[i][0])).alias(f"b{i}") for i in todo],
             *[F.count_if(F.col("x").between(spans[i][0], spans[i][1])).alias(f"w{i}") for i in todo],
         ).first()
-        ready = [
-            i for i in todo
-            if counts[f"b{i}"] <= ranks[i][0] and counts[f"b{i}"] + counts[f"w{i}"] > ranks[i][1]
-            and counts[f"w{i}"] <= MAX_BAND_ROWS
-        ]
-        if ready:
-            cond = reduce(lambda a, b: a | b, [F.col("x").between(spans[i][0], spans[i][1]) for i in ready])
-            band_values = sorted(r[0] for r in vals.where(cond).collect())
-            for i in ready:
+        missed = []
+        for i in todo:
+            below, inside = counts[f"b{i}"], counts[f"w{i}"]
+            k0, k1, frac = ranks[i]
+            if below <= k0 and below + inside > k1:
                 lo, hi = spans[i]
-                band = [x for x in band_values if lo <= x <= hi]
-                k0, k1, frac = ranks[i]
-                b = counts[f"b{i}"]
-                result[i] = band[k0 - b] + frac * (band[k1 - b] - band[k0 - b])
-        todo = [i for i in todo if i not in ready]
-        if not todo:
-            return result
-        for i in todo:  # widen brackets that missed (ties or an unlucky sketch)
-            width = max(spans[i][1] - spans[i][0], 1e-9)
-            spans[i] = [spans[i][0] - width, spans[i][1] + width]
-    raise RuntimeError(f"could not bracket percentiles of {column}")
+                band = vals.where(F.col("x").between(lo, hi)).orderBy("x").offset(k0 - below).limit(k1 - k0 + 1)
+                two = [r[0] for r in band.collect()]
+                result[i] = two[0] + frac * (two[-1] - two[0])
+            else:
+                missed.append(i)
+        for i in missed:  # the sketch missed (ties at an edge): widen, down to the whole range
+            if spans[i][0] <= edge_of[edges[0]] and spans[i][1] >= edge_of[edges[-1]]:
+                spans[i] = [-math.inf, math.inf]
+            else:
+                width = max(spans[i][1] - spans[i][0], 1e-9)
+                spans[i] = [spans[i][0] - width, spans[i][1] + width]
+        todo = missed
+    return result

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.casts import month_start
+from strata.operators.joins import bounded_broadcast
 from strata.operators.quantiles import exact_percentiles
 from strata.plans.silver import Silver
 
@@ -262,7 +263,8 @@ def priced_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def pricing_trends(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly quantity-weighted price per product type with prior-month change and 3-month mean."""
     p = products.where(F.col("product_type").isNotNull()).select("product_id", "product_type")
-    pl = priced_lines(lines, orders).join(p, "product_id")
+    # The catalog is bounded reference data; one product can carry a large share of lines.
+    pl = priced_lines(lines, orders).join(bounded_broadcast(p), "product_id")
     monthly = pl.groupBy("product_type", "month").agg(
         (F.sum(F.col("quantity") * F.col("unit_price")).cast("double") / F.sum("quantity")).alias("weighted_unit_price"),
         F.min("unit_price").alias("min_unit_price"),
@@ -341,13 +343,13 @@ def top_products_monthly(lines: DataFrame, orders: DataFrame, users: DataFrame,
     w = Window.partitionBy("month").orderBy(F.col("revenue").desc(), F.col("product_id").asc())
     top = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     names = products.select("product_id", "product_name")
-    return top.join(names, "product_id", "left").select("month", "rank", "product_id", "product_name", "revenue", "units")
+    return top.join(bounded_broadcast(names), "product_id", "left").select("month", "rank", "product_id", "product_name", "revenue", "units")
 
 
 def sales_cube_type_channel(lines: DataFrame, orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue cube over product type and channel, with per-type, per-channel and grand totals."""
     types = products.select("product_id", "product_type")
-    bl = buying_lines(lines, orders, users).join(types, "product_id", "left")
+    bl = buying_lines(lines, orders, users).join(bounded_broadcast(types), "product_id", "left")
     return bl.cube("product_type", "channel").agg(
         F.grouping("product_type").cast("boolean").alias("all_types"),
         F.grouping("channel").cast("boolean").alias("all_channels"),
@@ -426,7 +428,7 @@ def order_total_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame
 
 def referential_integrity_check(orders: DataFrame, lines: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Silver rows whose product, order or user reference points at nothing."""
-    lp = lines.join(products.select("product_id"), "product_id", "left_anti").select(
+    lp = lines.join(bounded_broadcast(products.select("product_id")), "product_id", "left_anti").select(
         F.lit("line_product").alias("check_name"), "order_id", "line_no", F.col("product_id").alias("missing_id")
     )
     lo = lines.join(orders.select("order_id"), "order_id", "left_anti").select(
