@@ -89,7 +89,7 @@ def processed_schema(bronze_schema: T.StructType) -> T.StructType:
     return T.StructType(fields)
 
 
-def _write_once(df: DataFrame, path: str, **partition) -> DataFrame:
+def write_once(df: DataFrame, path: str, **partition) -> DataFrame:
     """Writes ``df`` to ``path`` unless an earlier attempt already committed it there."""
     spark = df.sparkSession
     if not fs.is_committed(path):
@@ -123,9 +123,9 @@ def load_bronze(
 
 def bronze_from_raw(raw: DataFrame, manifest: DataFrame, run_dir: str, spec: landing.LandingSpec) -> DataFrame:
     """Materialises typed rows once, then attaches row numbers and file lineage."""
-    staged = _write_once(landing.typed(raw, spec), f"{run_dir}/bronze")
+    staged = write_once(landing.typed(raw, spec), f"{run_dir}/bronze")
     loaded = manifest.where("loaded").select("_path", "file_name", "stg_modified_ts", "file_content_key")
-    lineage = _write_once(landing.split_lineage(staged, loaded).coalesce(1), f"{run_dir}/lineage")
+    lineage = write_once(landing.split_lineage(staged, loaded).coalesce(1), f"{run_dir}/lineage")
     return landing.with_lineage(staged, lineage, lineage.count(), spec)
 
 

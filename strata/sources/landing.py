@@ -76,7 +76,7 @@ _TYPERS = {
 
 # CSV dialect of the drops: comma, UTF-8, one header line, doubled quotes inside quoted
 # fields, empty field as NULL, no trimming.
-_CSV_DEFAULTS = {
+CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "encoding": "UTF-8",
@@ -190,7 +190,7 @@ def scan_raw(spark: SparkSession, root: str, spec: LandingSpec) -> DataFrame:
 
     The result must be materialised once before row numbers are derived from it.
     """
-    opts = dict(_CSV_DEFAULTS)
+    opts = dict(CSV_OPTIONS)
     opts.update(spec.csv_options)
     raw = spark.read.options(**opts).schema(spec.reader_schema()).csv(root)
     rel = relative_name(decoded_path(F.col("_metadata.file_path")), root)

@@ -154,7 +154,7 @@ def stream_sales_elt(
 ) -> DataFrame:
     """Each newly landed file is quarantined, deduplicated and merged as its own run."""
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    opts = dict(landing._CSV_DEFAULTS)
+    opts = dict(landing.CSV_OPTIONS)
     opts.update(spec.csv_options)
     opts["maxFilesPerTrigger"] = str(files_per_batch)
     stream = spark.readStream.options(**opts).schema(spec.reader_schema()).csv(paths.landing)
@@ -175,7 +175,7 @@ def stream_sales_elt(
             "_path", rel_of(F.col("_path")).alias("file_name"), F.lit(None).cast("bigint").alias("size_bytes"),
             F.lit(None).cast("timestamp").alias("stg_modified_ts"),
         )
-        manifest = sales._write_once(landing.content_keys(files).withColumn("loaded", F.lit(True)), f"{run_dir}/manifest")
+        manifest = sales.write_once(landing.content_keys(files).withColumn("loaded", F.lit(True)), f"{run_dir}/manifest")
         raw = batch.withColumn("_rid", F.monotonically_increasing_id())
         bronze = sales.bronze_from_raw(raw, manifest, run_dir, spec)
         sales.process_bronze(spark, paths, run_id, run_dir, clock(), bronze)
