@@ -1,11 +1,10 @@
-"""Exact continuous percentiles that scale: approximate first, then resolve exactly in a
-narrow band.
-
-Spark's exact ``percentile`` merges every distinct value into one task. Here,
-``percentile_approx`` brackets each wanted rank within a small fraction of n, one counting
-pass finds how many values lie below each bracket, and the two order statistics needed for
-the interpolation are read from the bracket by a distributed sort (``orderBy`` + ``offset``
-+ ``limit``). Only those two values per percentile reach the driver.
+"""Exact order statistics and percentiles without sorting.
+
+Spark's exact ``percentile`` merges every distinct value into one task. Here each wanted rank
+has a range of values that holds it. A pass over the data counts the values in equal parts of
+each range, and the part that holds the rank becomes the next range, until all values in it are
+equal. Only the counts reach the driver, ``PARTS`` rows for each rank and pass at most, however
+many values tie.
 """
 
 from __future__ import annotations
@@ -16,48 +15,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ACCURACY = 20_000
+PARTS = 512
+
+
+def values_at_ranks(df: DataFrame, column: str, ranks: Sequence[int]) -> list[float]:
+    """The values at the given places (from 0) of the ascending order of a numeric column without nulls."""
+    vals = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
+    low, high = vals.agg(F.min("x"), F.max("x")).first()
+    found: dict[int, float] = {}
+    held = {rank: (low, high, 0) for rank in set(ranks)}  # smallest and largest value, and how many lie below
+    while held:
+        for rank, (low, high, _) in list(held.items()):
+            if low == high:
+                found[rank] = held.pop(rank)[0]
+        spans = sorted({span for span in held.values()})
+        if not spans:
+            break
+        parts = F.array(*[
+            F.when(
+                F.col("x").between(low, high),
+                F.struct(F.lit(k).alias("span"), F.floor((F.col("x") / 2 - low / 2) / (high / 2 - low / 2) * (PARTS - 1)).alias("part")),
+            )
+            for k, (low, high, _) in enumerate(spans)
+        ])
+        counts = (
+            vals.select("x", F.explode(F.array_compact(parts)).alias("p"))
+            .groupBy("p.span", "p.part").agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("low"), F.max("x").alias("high"))
+            .collect()
+        )
+        for rank, span in list(held.items()):
+            below = span[2]
+            for row in sorted((r for r in counts if r["span"] == spans.index(span)), key=lambda r: r["low"]):
+                if below + row["n"] > rank:
+                    held[rank] = (row["low"], row["high"], below)
+                    break
+                below += row["n"]
+    return [found[rank] for rank in ranks]
 
 
 def exact_percentiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[float | None]:
     """Linear-interpolation percentiles (as Spark's ``percentile``) of a numeric column."""
-    vals = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
-    slack = 4.0 / ACCURACY
-    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-slack, slack)})
-    first = vals.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("x", edges, ACCURACY).alias("q")).first()
-    n = first["n"]
+    n = df.where(F.col(column).isNotNull()).count()
     if n == 0:
         return [None for _ in probs]
-    edge_of = dict(zip(edges, first["q"]))
-    spans = [[edge_of[min(1.0, max(0.0, p - slack))], edge_of[min(1.0, max(0.0, p + slack))]] for p in probs]
-    ranks = []
-    for p in probs:
-        h = (n - 1) * p
-        k0 = math.floor(h)
-        ranks.append((k0, min(k0 + 1, n - 1), h - k0))
-    result: list[float | None] = [None] * len(probs)
-    todo = list(range(len(probs)))
-    while todo:
-        counts = vals.agg(
-            *[F.count_if(F.col("x") < F.lit(spans[i][0])).alias(f"b{i}") for i in todo],
-            *[F.count_if(F.col("x").between(spans[i][0], spans[i][1])).alias(f"w{i}") for i in todo],
-        ).first()
-        missed = []
-        for i in todo:
-            below, inside = counts[f"b{i}"], counts[f"w{i}"]
-            k0, k1, frac = ranks[i]
-            if below <= k0 and below + inside > k1:
-                lo, hi = spans[i]
-                band = vals.where(F.col("x").between(lo, hi)).orderBy("x").offset(k0 - below).limit(k1 - k0 + 1)
-                two = [r[0] for r in band.collect()]
-                result[i] = two[0] + frac * (two[-1] - two[0])
-            else:
-                missed.append(i)
-        for i in missed:  # the sketch missed (ties at an edge): widen, down to the whole range
-            if spans[i][0] <= edge_of[edges[0]] and spans[i][1] >= edge_of[edges[-1]]:
-                spans[i] = [-math.inf, math.inf]
-            else:
-                width = max(spans[i][1] - spans[i][0], 1e-9)
-                spans[i] = [spans[i][0] - width, spans[i][1] + width]
-        todo = missed
-    return result
+    places = [(n - 1) * p for p in probs]
+    ranks = [rank for place in places for rank in (math.floor(place), min(math.floor(place) + 1, n - 1))]
+    values = values_at_ranks(df, column, ranks)
+    return [low + (place - math.floor(place)) * (high - low) for place, low, high in zip(places, values[::2], values[1::2])]
