@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import fingerprints, language_id, near_duplicates, packing, personal_data, resampling, token_files
+from strata.llm import decontamination, fingerprints, language_id, language_model, near_duplicates, packing, personal_data, resampling, token_files
 from strata.session import read_table, scratch_dir
 
 
@@ -50,6 +50,12 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of each document by a model learned from six sevenths of them."""
+    docs = read_table(spark, tables, "documents").withColumn("held_out", F.coalesce(remainder(7) == 2, F.lit(False)))
+    return language_model.score_documents(docs)
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Language of each document, learned from the labels of four fifths of them."""
     docs = read_table(spark, tables, "documents").withColumn("held_out", F.coalesce(remainder(5) == 0, F.lit(False)))
@@ -72,8 +78,13 @@ def token_file_documents(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def benchmark_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold a copy of a benchmark item, even an edited one."""
+    return decontamination.find_copies(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
 def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """The half of the documents drawn for their likeness to good, non-toxic ones, and all weights."""
+    """The part of the documents drawn for their likeness to good, non-toxic ones, and all weights."""
     good = read_table(spark, tables, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
     return resampling.resample(read_table(spark, tables, "documents"), good)
 

@@ -52,7 +52,7 @@ def log_ratios(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
     return target - raw
 
 
-def resample(docs: DataFrame, target_ids: DataFrame, share: float = 0.5, sharpness: float = 50.0, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, target_ids: DataFrame, share: float = 0.7, sharpness: float = 200.0, seed: int = 0) -> DataFrame:
     """(doc_id, log_weight, gumbel_key, selected) for each row of (doc_id, text).
 
     ``target_ids`` has the doc_ids of good documents, of which TARGET_DOCS are learned from.
