@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, fingerprints, language_id, language_model, near_duplicates, packing, personal_data, resampling, token_files
+from strata.llm import decontamination, fingerprints, language_id, language_model, line_dedup, near_duplicates, packing, personal_data, resampling, token_files
 from strata.session import read_table, scratch_dir
 
 
@@ -78,6 +78,11 @@ def token_file_documents(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines whose words are at least 80 % those of an earlier line, and where that one is."""
+    return line_dedup.repeated_lines(read_table(spark, tables, "documents")).drop("text_key")
+
+
 def benchmark_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Documents that hold a copy of a benchmark item, even an edited one."""
     return decontamination.find_copies(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
