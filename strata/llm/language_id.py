@@ -1,8 +1,8 @@
 """Language identification by compression.
 
 Text compresses best after text of its own language. Excerpts of labelled documents make a
-zstandard raw-content dictionary for each language; a document is compressed with each of
-them and gets the language whose output is smallest. Where the smallest two are too close,
+zstandard raw-content dictionary for each language; a document, in lower case, is compressed
+with each of them and gets the language whose output is smallest. Where the smallest two are too close,
 the document is rejected.
 """
 
@@ -24,6 +24,10 @@ SAMPLE_DOCS, SAMPLE_CHARS = 250, 400
 #: Bytes compressed on their own, so that a long text's own history does not replace the dictionary.
 PIECE_BYTES = 2048
 UNDETERMINED = "und"
+#: Matches of three bytes count, which short pieces of words need.
+PARAMETERS = zstandard.ZstdCompressionParameters(
+    window_log=20, hash_log=17, chain_log=17, search_log=4, min_match=3, strategy=zstandard.STRATEGY_GREEDY, write_content_size=0
+)
 
 
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
@@ -35,7 +39,7 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     order = W.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
     excerpts = (
         labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
+        .select("doc_id", "lang", F.lower(F.substring("text", 1, SAMPLE_CHARS)).alias("text"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= SAMPLE_DOCS)
         .groupBy("lang")
@@ -44,7 +48,7 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     return {row["lang"]: row["text"].encode() for row in excerpts.orderBy("lang").collect()}
 
 
-def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float = 0.01) -> DataFrame:
+def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: float = 0.005) -> DataFrame:
     """``docs`` with lang_pred, score and rejected, judged by the column ``text`` alone.
 
     ``score`` is the part of the output that the best language saves against the second best
@@ -56,13 +60,13 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], least_ma
 
     def best(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = [
-            (lang, zstandard.ZstdCompressor(level=3, dict_data=_dictionary(content), write_content_size=False))
+            (lang, zstandard.ZstdCompressor(compression_params=PARAMETERS, dict_data=_dictionary(content)))
             for lang, content in sorted(dictionaries.items())
         ]
         for texts in batches:
             found = []
             for text in texts:
-                data = (text.as_py() or "").encode()
+                data = (text.as_py() or "").lower().encode()
                 pieces = [data[k : k + PIECE_BYTES] for k in range(0, len(data), PIECE_BYTES)]
                 sizes = sorted((sum(len(c.compress(piece)) for piece in pieces), lang) for lang, c in compressors)
                 if not sizes or not pieces:
@@ -85,5 +89,5 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], least_ma
 
 def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=3)
+    dictionary.precompute_compress(compression_params=PARAMETERS)
     return dictionary
