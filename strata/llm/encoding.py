@@ -11,7 +11,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Word encodings kept by each Python worker, about 250 bytes each; all are forgotten beyond it.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 1_500_000
 #: White space next to white space, or the mark put before words that follow no space.
 _ODD = re.compile(r"\s\s|\0")
 
