@@ -22,7 +22,8 @@ from strata.llm.words import Hashes, hash_words, mix, slices, text_bytes
 from strata.session import checkpoint_root, ship_package
 
 #: Words are counted in so many buckets; rarity only steers the speed, so words may share one.
-BUCKETS = 1 << 18
+#: The table of counts has 16 MB for any corpus.
+BUCKETS = 1 << 22
 #: Rows compared at once.
 COMPARED = 1 << 18
 #: Bits of the table that tells which lines' sets are asked for.
@@ -55,7 +56,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = hash_words(*text_bytes(batch.column("text"))).values
         total += np.bincount((values % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
     used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["bucket", "n"])
 
 
 def _summaries(sets: Hashes) -> list[np.ndarray]:
@@ -81,12 +82,14 @@ def _similar(size: np.ndarray, other: np.ndarray, common: np.ndarray, percent: i
 def _candidates(percent: int, asked: np.ndarray | None):
     """Pairs of sets that may be similar, from rows sorted by word, then by first place.
 
+    The first name of a set stands for it here; sets that share one are told apart later on.
+
     For each set the earliest candidate only, or with ``asked`` all candidates of the sets whose
     names are in that table.
     """
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
-        word, a, b, size, place, bits = (rows.column(c).to_numpy() for c in ("word", "a", "b", "size", "place", "bits"))
+        word, a, size, place, bits = (rows.column(c).to_numpy() for c in ("word", "a", "size", "place", "bits"))
         bits = bits.view(np.uint64)
         starts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
         rank = np.arange(len(word)) - np.repeat(starts, np.diff(np.concatenate([starts, [len(word)]])))
@@ -115,7 +118,7 @@ def _candidates(percent: int, asked: np.ndarray | None):
         else:
             later, earlier = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
         return pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (a[later], b[later], a[earlier], b[earlier], more[later])], ["a", "b", "to_a", "to_b", "more"]
+            [pa.array(a[later]), pa.array(a[earlier]), pa.array(more[later])], ["a", "to_a", "more"]
         )
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,10 +150,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
     spark = docs.sparkSession
     ship_package(spark)
     checkpoint_root(spark)
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL").withColumn("text_key", F.xxhash64("text"))
-    counts = np.zeros(BUCKETS, np.int64)
-    for bucket, n in docs.select("text").mapInArrow(_count_words, "bucket long, n long").groupBy("bucket").agg(F.sum("n")).collect():
-        counts[bucket] = n
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL").withColumn("text_key", F.hash("text"))
+    counted = docs.select("text").mapInArrow(_count_words, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    counted = counted.select("bucket", F.least("n", F.lit(2**31 - 1)).cast("int").alias("n")).toArrow()
+    counts = np.zeros(BUCKETS, np.int32)
+    counts[counted.column("bucket").to_numpy()] = counted.column("n").to_numpy()
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -163,23 +167,29 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
             prefix = size - -(-percent * size // 100) + 1
             place = np.arange(len(sets.values)) - np.repeat(sets.bounds[:-1], size)
             a, b, bits = _summaries(sets) if len(size) else [np.zeros(0, np.uint64)] * 3
+            # A word that the corpus has once cannot bring two lines together.
+            shared = (place < np.repeat(prefix, size)) & (counts[(sets.values % np.uint64(BUCKETS)).astype(np.int64)] > 1)
+            owner = np.repeat(np.arange(len(size)), size)[shared]
+            n_shared = np.bincount(owner, minlength=len(size))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(text)),
                     batch.column("text_key").take(pa.array(text)),
-                    pa.array(np.flatnonzero(wanted) - firsts[text]),
-                    *[pa.array(x.view(np.int64)) for x in (a, b, size, bits)],
-                    _lists(sets.values[place < np.repeat(prefix, size)], prefix),
+                    pa.array(np.flatnonzero(wanted) - firsts[text], pa.int32()),
+                    *[pa.array(x.view(np.int64)) for x in (a, b, bits)],
+                    pa.array(size, pa.int32()),
+                    _lists(sets.values[shared], n_shared),
+                    _lists(place[shared], n_shared).cast(pa.list_(pa.int32())),
                 ],
-                ["doc_id", "text_key", "line", "a", "b", "size", "bits", "rarest"],
+                ["doc_id", "text_key", "line", "a", "b", "bits", "size", "rarest", "places"],
             )
 
-    schema = "doc_id long, text_key long, line long, a long, b long, size long, bits long, rarest array<long>"
+    schema = "doc_id long, text_key int, line int, a long, b long, bits long, size int, rarest array<long>, places array<int>"
     found = docs.mapInArrow(lines, schema).checkpoint()
     at = F.struct("doc_id", "text_key", "line")
-    classes = found.groupBy("a", "b", "size").agg(F.min(at).alias("first"), F.first("bits").alias("bits"), F.first("rarest").alias("rarest"))
-    words = classes.select("a", "b", "size", "bits", "first", F.posexplode("rarest").alias("place", "word")).repartition("word")
-    words = words.sortWithinPartitions("word", "first").select("word", "a", "b", "size", "place", "bits")
+    classes = found.groupBy("a", "b", "size").agg(F.min(at).alias("first"), F.first("bits").alias("bits"), F.first(F.arrays_zip("rarest", "places")).alias("rarest"))
+    words = classes.select("a", "size", "bits", "first.*", F.inline("rarest").alias("word", "place")).repartition("word")
+    words = words.sortWithinPartitions("word", "doc_id", "text_key", "line").select("word", "a", "size", "place", "bits")
 
     def sets_of(pairs: DataFrame) -> DataFrame:
         """(a, b, words) of the classes in ``pairs``, and of a few others."""
@@ -206,13 +216,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
         sets = sets_of(pairs)
         others = sets.select(F.col("a").alias("to_a"), F.col("b").alias("to_b"), F.col("words").alias("others"))
         common = F.size(F.array_intersect("words", "others"))
-        return pairs.join(sets, ["a", "b"]).join(others, ["to_a", "to_b"]).withColumn(
+        return pairs.join(sets, "a").join(others, "to_a").withColumn(
             "similar", 100 * common >= percent * (F.size("words") + F.size("others") - common)
         ).select("a", "b", "to_a", "to_b", "more", "similar").checkpoint()
 
-    kind = "a long, b long, to_a long, to_b long, more boolean"
-    same = ["a", "b", "to_a", "to_b"]
-    nearest = words.mapInArrow(_candidates(percent, None), kind).groupBy(*same).agg(F.max("more").alias("more")).checkpoint()
+    kind = "a long, to_a long, more boolean"
+    nearest = words.mapInArrow(_candidates(percent, None), kind).groupBy("a", "to_a").agg(F.max("more").alias("more")).checkpoint()
     judged = confirmed(nearest)
     similar = judged.where("similar")
     # Where the earliest candidates all fail, the others decide.
@@ -250,6 +259,6 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5
     gone = gone.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "gone")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains("_gone", k.cast("long"))), "\n")
     joined = docs.join(
-        gone.withColumnRenamed("gone", "_gone"), docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left"
+        gone.withColumnRenamed("gone", "_gone"), docs["doc_id"].eqNullSafe(F.col("_id")) & (F.hash(docs["text"]) == F.col("_key")), "left"
     )
     return joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)
