@@ -187,9 +187,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
     schema = "doc_id long, text_key int, line int, a long, b long, bits long, size int, rarest array<long>, places array<int>"
     found = docs.mapInArrow(lines, schema).checkpoint()
     at = F.struct("doc_id", "text_key", "line")
-    classes = found.groupBy("a", "b", "size").agg(F.min(at).alias("first"), F.first("bits").alias("bits"), F.first(F.arrays_zip("rarest", "places")).alias("rarest"))
-    words = classes.select("a", "size", "bits", "first.*", F.inline("rarest").alias("word", "place")).repartition("word")
-    words = words.sortWithinPartitions("word", "doc_id", "text_key", "line").select("word", "a", "size", "place", "bits")
+    classes = found.groupBy("a", "b", "size").agg(F.min(at).alias("first"), F.first("bits").alias("bits"), F.first("rarest").alias("rarest"), F.first("places").alias("places"))
+    classes = classes.checkpoint()
+    words = classes.where("size(rarest) > 0").select("a", "size", "bits", "first.*", F.inline(F.arrays_zip("rarest", "places")).alias("word", "place"))
+
+    def met(words: DataFrame) -> DataFrame:
+        """The rows of each word together, the line that stands first before the others."""
+        rows = words.repartition("word").sortWithinPartitions("word", "doc_id", "text_key", "line")
+        return rows.select("word", "a", "size", "place", "bits")
 
     def sets_of(pairs: DataFrame) -> DataFrame:
         """(a, b, words) of the classes in ``pairs``, and of a few others."""
@@ -221,14 +226,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
         ).select("a", "b", "to_a", "to_b", "more", "similar").checkpoint()
 
     kind = "a long, to_a long, more boolean"
-    nearest = words.mapInArrow(_candidates(percent, None), kind).groupBy("a", "to_a").agg(F.max("more").alias("more")).checkpoint()
+    nearest = met(words).mapInArrow(_candidates(percent, None), kind).groupBy("a", "to_a").agg(F.max("more").alias("more")).checkpoint()
     judged = confirmed(nearest)
     similar = judged.where("similar")
     # Where the earliest candidates all fail, the others decide.
-    open_sets = judged.groupBy("a", "b").agg(F.max("similar").alias("similar"), F.max("more").alias("more"), F.count(F.lit(1)).alias("n"))
-    open_sets = open_sets.where("NOT similar AND more")
+    open_sets = judged.groupBy("a", "b").agg(F.max("similar").alias("similar"), F.max("more").alias("more"))
+    open_sets = open_sets.where("NOT similar AND more").checkpoint()
     if not open_sets.isEmpty():
-        rest = words.mapInArrow(_candidates(percent, _table(open_sets)), kind).distinct().checkpoint()
+        asked = words.join(open_sets.select("a"), "a", "left_semi").select("word").distinct()
+        rest = met(words.join(asked, "word", "left_semi")).mapInArrow(_candidates(percent, _table(open_sets)), kind).distinct().checkpoint()
         similar = similar.unionByName(confirmed(rest).where("similar"))
 
     firsts = classes.select("a", "b", "first")
