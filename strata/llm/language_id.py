@@ -25,9 +25,7 @@ SAMPLE_DOCS, SAMPLE_CHARS = 250, 400
 PIECE_BYTES = 2048
 UNDETERMINED = "und"
 #: Matches of three bytes count, which short pieces of words need.
-PARAMETERS = zstandard.ZstdCompressionParameters(
-    window_log=20, hash_log=17, chain_log=17, search_log=4, min_match=3, strategy=zstandard.STRATEGY_GREEDY, write_content_size=0
-)
+SETTINGS = {"window_log": 20, "hash_log": 17, "chain_log": 17, "search_log": 4, "min_match": 3, "strategy": zstandard.STRATEGY_GREEDY}
 
 
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
@@ -59,10 +57,7 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], least_ma
     ship_package(docs.sparkSession)
 
     def best(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compressors = [
-            (lang, zstandard.ZstdCompressor(compression_params=PARAMETERS, dict_data=_dictionary(content)))
-            for lang, content in sorted(dictionaries.items())
-        ]
+        compressors = [(lang, _compressor(content)) for lang, content in sorted(dictionaries.items())]
         for texts in batches:
             found = []
             for text in texts:
@@ -87,7 +82,8 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], least_ma
     )
 
 
-def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    settings = zstandard.ZstdCompressionParameters(write_content_size=0, **SETTINGS)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=PARAMETERS)
-    return dictionary
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(compression_params=settings, dict_data=dictionary)
