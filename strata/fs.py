@@ -20,6 +20,9 @@ def resolve(path: str) -> tuple[pafs.FileSystem, str]:
         path = path[len("file:"):]
         while path.startswith("//"):
             path = path[1:]
+    for scheme in ("s3a://", "s3n://"):  # Hadoop's names for the same store
+        if path.startswith(scheme):
+            path = "s3://" + path[len(scheme):]
     if "://" in path:
         return pafs.FileSystem.from_uri(path)
     return pafs.LocalFileSystem(), path
@@ -30,6 +33,18 @@ def exists(path: str) -> bool:
     return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 
+def list_files(root: str) -> list[tuple[str, str, int, int]]:
+    """(path, path relative to ``root``, size, modification time in microseconds) of every file
+    under ``root``, whatever its name or size; folder markers are left out."""
+    fs, base = resolve(root.rstrip("/"))
+    found = fs.get_file_info(pafs.FileSelector(base, recursive=True))
+    return [
+        (info.path, info.path[len(base):].lstrip("/"), int(info.size), int((info.mtime_ns or 0) // 1000))
+        for info in found
+        if info.type == pafs.FileType.File
+    ]
+
+
 def is_committed(folder: str) -> bool:
     """True when a Spark write into ``folder`` finished (its ``_SUCCESS`` marker exists)."""
     return exists(f"{folder.rstrip('/')}/_SUCCESS")
@@ -68,7 +83,7 @@ def move(source: str, target: str) -> tuple[str, int]:
         dst_info = fs.get_file_info(dst)
         if dst_info.type == pafs.FileType.File:
             return "already_moved", int(dst_info.size)
-        return "missing", -1
+        raise FileNotFoundError(f"{source} is neither in place nor at {target}")
     parent = dst.rsplit("/", 1)[0]
     if parent:
         fs.create_dir(parent, recursive=True)

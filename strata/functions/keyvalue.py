@@ -80,5 +80,10 @@ def value(item: Column, a: Attr) -> Column:
 
 
 def is_json(item: Column) -> Column:
-    """True when the text is valid JSON."""
-    return F.try_parse_json(item).isNotNull()
+    """True when the text is one valid JSON value and nothing else.
+
+    Parsers stop after the first value; inside a list, text after it makes the whole invalid,
+    and another value makes a second element.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), item, F.lit("]")))
+    return F.try_variant_get(listed, "$[0]", "variant").isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()

@@ -51,5 +51,21 @@ class Lake:
         if partitioned:
             spark.catalog.recoverPartitions(f"{layer}.{table}")
 
+    def relocate(self, layer: str, table: str, path: str, partitioned: bool = False) -> None:
+        """Points a registered table, with the columns it has, at a new folder and its partitions."""
+        spark, name = self.spark, f"`{layer}`.`{table}`"
+        if partitioned:
+            # Partitions remember their folders; there is one for each month or so.
+            held = [
+                ", ".join("`{}` = '{}'".format(*part.split("=", 1)) for part in row[0].split("/"))
+                for row in spark.sql(f"SHOW PARTITIONS {name}").collect()
+            ]
+            if held:
+                spark.sql(f"ALTER TABLE {name} DROP " + ", ".join(f"PARTITION ({spec})" for spec in held))
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        if partitioned:
+            spark.catalog.recoverPartitions(f"{layer}.{table}")
+        spark.catalog.refreshTable(f"{layer}.{table}")
+
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))

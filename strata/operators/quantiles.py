@@ -12,12 +12,20 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARTS = 512
 
 
+def _part(low: float, high: float) -> Column:
+    """The number of the equal part of a range in which x lies; the ends lie in different ones."""
+    width = high / 2 - low / 2  # halves, as the whole may overflow
+    if not width:
+        return (F.col("x") > low).cast("long")
+    return F.floor((F.col("x") / 2 - low / 2) / width * (PARTS - 1))
+
+
 def values_at_ranks(df: DataFrame, column: str, ranks: Sequence[int]) -> list[float]:
     """The values at the given places (from 0) of the ascending order of a numeric column without nulls."""
     vals = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
@@ -32,10 +40,7 @@ def values_at_ranks(df: DataFrame, column: str, ranks: Sequence[int]) -> list[fl
         if not spans:
             break
         parts = F.array(*[
-            F.when(
-                F.col("x").between(low, high),
-                F.struct(F.lit(k).alias("span"), F.floor((F.col("x") / 2 - low / 2) / (high / 2 - low / 2) * (PARTS - 1)).alias("part")),
-            )
+            F.when(F.col("x").between(low, high), F.struct(F.lit(k).alias("span"), _part(low, high).alias("part")))
             for k, (low, high, _) in enumerate(spans)
         ])
         counts = (

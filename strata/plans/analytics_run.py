@@ -37,7 +37,10 @@ def schema_changes(table: str, old: dict[str, str] | None, new: dict[str, str])
 
 
 def publish_gold_logged(lake: Lake, name: str, df: DataFrame, partition_by=()) -> DataFrame:
-    """Writes a gold table; registers it when new, otherwise only logs schema drift."""
+    """Writes a gold table and shows it in the catalog.
+
+    A table that was registered before keeps its columns there; a change of them is logged.
+    """
     spark = lake.spark
     path = lake.path("gold", name)
     written = lake.publish(df, "gold", name, partition_by, register=False)
@@ -45,6 +48,7 @@ def publish_gold_logged(lake: Lake, name: str, df: DataFrame, partition_by=()) -
     old = None
     if spark.catalog.tableExists(f"gold.{name}"):
         old = {f.name: f.dataType.simpleString() for f in spark.table(f"gold.{name}").schema.fields}
+        lake.relocate("gold", name, path, partitioned=bool(partition_by))
     else:
         lake.register("gold", name, path, partitioned=bool(partition_by))
     changes = schema_changes(name, old, new)

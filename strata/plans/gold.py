@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.casts import month_start
-from strata.operators.joins import bounded_broadcast
 from strata.operators.quantiles import exact_percentiles
 from strata.plans.silver import Silver
 
@@ -264,9 +263,9 @@ def pricing_trends(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
     """Monthly quantity-weighted price per product type with prior-month change and 3-month mean."""
     p = products.where(F.col("product_type").isNotNull()).select("product_id", "product_type")
     # The catalog is bounded reference data; one product can carry a large share of lines.
-    pl = priced_lines(lines, orders).join(bounded_broadcast(p), "product_id")
+    pl = priced_lines(lines, orders).join(p, "product_id")
     monthly = pl.groupBy("product_type", "month").agg(
-        (F.sum(F.col("quantity") * F.col("unit_price")).cast("double") / F.sum("quantity")).alias("weighted_unit_price"),
+        F.try_divide(F.sum(F.col("quantity") * F.col("unit_price")).cast("double"), F.sum("quantity")).alias("weighted_unit_price"),
         F.min("unit_price").alias("min_unit_price"),
         F.max("unit_price").alias("max_unit_price"),
         F.avg(F.coalesce(F.col("discount_pct"), F.lit(0)).cast("double")).alias("mean_discount_pct"),
@@ -276,7 +275,7 @@ def pricing_trends(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
     prior = F.max("weighted_unit_price").over(w.rangeBetween(-1, -1))
     return monthly.select(
         "*",
-        (F.col("weighted_unit_price") / prior - 1).alias("change_vs_prior_month"),
+        (F.try_divide("weighted_unit_price", prior) - 1).alias("change_vs_prior_month"),
         F.avg("weighted_unit_price").over(w.rangeBetween(-2, 0)).alias("avg_3_months"),
     )
 
@@ -284,11 +283,11 @@ def pricing_trends(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
 def product_price_alerts(lines: DataFrame, orders: DataFrame, threshold: float = 0.15) -> DataFrame:
     """Product-months whose weighted price moved by at least ``threshold`` from the prior month."""
     monthly = priced_lines(lines, orders).groupBy("product_id", "month").agg(
-        (F.sum(F.col("quantity") * F.col("unit_price")).cast("double") / F.sum("quantity")).alias("weighted_unit_price")
+        F.try_divide(F.sum(F.col("quantity") * F.col("unit_price")).cast("double"), F.sum("quantity")).alias("weighted_unit_price")
     )
     w = Window.partitionBy("product_id").orderBy(month_number(F.col("month"))).rangeBetween(-1, -1)
     out = monthly.select("*", F.max("weighted_unit_price").over(w).alias("prior_weighted_price"))
-    out = out.withColumn("change", F.col("weighted_unit_price") / F.col("prior_weighted_price") - 1)
+    out = out.withColumn("change", F.try_divide("weighted_unit_price", "prior_weighted_price") - 1)
     return out.where(F.col("prior_weighted_price").isNotNull() & (F.abs("change") >= threshold))
 
 
@@ -343,13 +342,13 @@ def top_products_monthly(lines: DataFrame, orders: DataFrame, users: DataFrame,
     w = Window.partitionBy("month").orderBy(F.col("revenue").desc(), F.col("product_id").asc())
     top = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     names = products.select("product_id", "product_name")
-    return top.join(bounded_broadcast(names), "product_id", "left").select("month", "rank", "product_id", "product_name", "revenue", "units")
+    return top.join(names, "product_id", "left").select("month", "rank", "product_id", "product_name", "revenue", "units")
 
 
 def sales_cube_type_channel(lines: DataFrame, orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue cube over product type and channel, with per-type, per-channel and grand totals."""
     types = products.select("product_id", "product_type")
-    bl = buying_lines(lines, orders, users).join(bounded_broadcast(types), "product_id", "left")
+    bl = buying_lines(lines, orders, users).join(types, "product_id", "left")
     return bl.cube("product_type", "channel").agg(
         F.grouping("product_type").cast("boolean").alias("all_types"),
         F.grouping("channel").cast("boolean").alias("all_channels"),
@@ -428,7 +427,7 @@ def order_total_reconciliation(orders: DataFrame, lines: DataFrame) -> DataFrame
 
 def referential_integrity_check(orders: DataFrame, lines: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Silver rows whose product, order or user reference points at nothing."""
-    lp = lines.join(bounded_broadcast(products.select("product_id")), "product_id", "left_anti").select(
+    lp = lines.join(products.select("product_id"), "product_id", "left_anti").select(
         F.lit("line_product").alias("check_name"), "order_id", "line_no", F.col("product_id").alias("missing_id")
     )
     lo = lines.join(orders.select("order_id"), "order_id", "left_anti").select(
@@ -462,7 +461,7 @@ def campaign_funnel(touches: DataFrame) -> DataFrame:
     for name, events in _FUNNEL.items():
         cond = F.col("event").isin(*events)
         stage = F.when(cond, F.lit(name)) if stage is None else stage.when(cond, F.lit(name))
-    reached = t.select("campaign_id", stage.alias("stage"), "recipient").where(F.col("stage").isNotNull()).distinct()
+    reached = t.select("campaign_id", stage.alias("stage"), "recipient").dropna(subset=["stage", "recipient"]).distinct()
     counts = reached.groupBy("campaign_id").agg(*[F.count_if(F.col("stage") == n).alias(n) for n in _FUNNEL])
     money = t.groupBy("campaign_id").agg(
         F.coalesce(F.sum(F.when(F.col("event") == "convert", F.col("revenue"))), F.lit(0)).cast("decimal(22,2)").alias("revenue"),
@@ -485,7 +484,7 @@ def campaign_funnel(touches: DataFrame) -> DataFrame:
 def campaign_ab_test(touches: DataFrame) -> DataFrame:
     """Conversion of variants A and B per campaign and the two-proportion z-score."""
     t = touches.where(F.col("variant").isin("A", "B") & F.col("event").isin("sent", "convert"))
-    d = t.select("campaign_id", "variant", "event", recipient().alias("recipient")).distinct()
+    d = t.select("campaign_id", "variant", "event", recipient().alias("recipient")).dropna(subset=["recipient"]).distinct()
     c = d.groupBy("campaign_id").agg(
         *[
             F.count_if((F.col("variant") == v) & (F.col("event") == e)).alias(f"{n}_{v.lower()}")
@@ -576,7 +575,7 @@ def support_ticket_metrics(tickets: DataFrame, sla: DataFrame) -> DataFrame:
         F.count_if(F.col("status").isin("resolved", "closed")).alias("resolved"),
         F.count("csat").alias("csat_responses"),
         F.avg("csat").alias("mean_csat"),
-        (F.count_if(F.col("escalated")) / F.count("escalated")).alias("escalated_share"),
+        F.try_divide(F.count_if(F.col("escalated")), F.count("escalated")).alias("escalated_share"),
         F.avg("resolution_hours").alias("mean_resolution_hours"),
     ).withColumn("escalated_share", F.when(F.col("escalated_share").isNotNull(), F.col("escalated_share")))
 

@@ -105,12 +105,12 @@ def list_landing(spark: SparkSession, paths: SalesPaths, run_dir: str, spec: lan
     loaded files, the content key. Listed once per run and reused on restart."""
     path = f"{run_dir}/manifest"
     if not fs.is_committed(path):
-        listed = landing.list_files(spark, paths.landing, None).withColumn(
-            "loaded", landing.matches(F.col("file_name"), spec.pattern)
-        )
+        readable = landing.list_files(spark, paths.landing, None)
+        unread = landing.list_unread_files(spark, paths.landing, readable).withColumn("loaded", F.lit(False))
+        listed = readable.withColumn("loaded", landing.matches(F.col("file_name"), spec.pattern)).unionByName(unread)
         keyed = landing.content_keys(listed.where("loaded"))
         rest = listed.where(~F.col("loaded")).withColumn("file_content_key", F.lit(None).cast("string"))
-        keyed.unionByName(rest).coalesce(1).write.mode("overwrite").parquet(path)
+        keyed.unionByName(rest).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -125,8 +125,8 @@ def bronze_from_raw(raw: DataFrame, manifest: DataFrame, run_dir: str, spec: lan
     """Materialises typed rows once, then attaches row numbers and file lineage."""
     staged = write_once(landing.typed(raw, spec), f"{run_dir}/bronze")
     loaded = manifest.where("loaded").select("_path", "file_name", "stg_modified_ts", "file_content_key")
-    lineage = write_once(landing.split_lineage(staged, loaded).coalesce(1), f"{run_dir}/lineage")
-    return landing.with_lineage(staged, lineage, lineage.count(), spec)
+    lineage = write_once(landing.split_lineage(staged, loaded), f"{run_dir}/lineage")
+    return landing.with_lineage(staged, lineage, spec)
 
 
 def quarantine(bronze: DataFrame, run_ts) -> DataFrame:
@@ -152,7 +152,12 @@ def append_rejects(rejects: DataFrame, errors_path: str, run_id: str) -> None:
 
 
 def read_errors(spark: SparkSession, errors_path: str) -> DataFrame:
-    return spark.read.parquet(errors_path).select(*ERROR_COLUMNS)
+    """All rejects so far; none if no run had any."""
+    spec = landing.SALES_FIELDS
+    raw = spark.createDataFrame([], T.StructType([*spec.reader_schema().fields, *T.StructType.fromDDL("_path string, _block long, _rid long").fields]))
+    lineage = {"file_row_number": "long", "file_content_key": "string", "file_name": "string", "stg_modified_ts": "timestamp"}
+    none = landing.typed(raw, spec).withColumns({name: F.lit(None).cast(kind) for name, kind in lineage.items()})
+    return spark.read.schema(quarantine(none, "2000-01-01 00:00:00").schema).parquet(errors_path).select(*ERROR_COLUMNS)
 
 
 def read_processed(spark: SparkSession, processed_path: str, schema: T.StructType) -> DataFrame:
@@ -180,7 +185,9 @@ def stage_merge(
         target = read_processed(spark, paths.processed, schema).where(F.col("order_month").isin(months))
         merged = merge.merge_upsert(target, source, spec, ts_literal(run_ts))
         merged = merged.withColumn("order_month", month_start("order_date"))
-        merged.write.mode("overwrite").partitionBy("order_month").parquet(staged_path)
+        # A month is written by a few tasks, not by all of them.
+        spread = merged.repartition("order_month", F.pmod(F.xxhash64("sales_order_number"), F.lit(8)))
+        spread.write.mode("overwrite").partitionBy("order_month").parquet(staged_path)
     staged = spark.read.schema(T.StructType(schema.fields[:-1] + [T.StructField("_change", T.StringType()), schema.fields[-1]])).parquet(staged_path)
     months = [r[0] for r in staged.select("order_month").distinct().collect()]
     return staged, months

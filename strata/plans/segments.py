@@ -15,7 +15,6 @@ from strata.plans import gold
 from strata.plans.silver import Silver
 
 FEATURES = ("f_recency", "f_frequency", "f_monetary")
-MAX_ROUNDS = 100
 
 
 def standardised(rfm: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def kmeans_segments(points: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     model = KMeans(k=k, seed=seed, maxIter=10, initSteps=2).fit(vec)
     previous = [list(map(float, c)) for c in model.clusterCenters()]
     centers = previous
-    for _ in range(MAX_ROUNDS):
+    while True:
         rows = (
             points.select(*FEATURES, _nearest(centers).alias("_seg"), _nearest(previous).alias("_prev"))
             .groupBy("_seg")

@@ -32,11 +32,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must point at storage every executor can reach. Only when the
-    session has none (a local run) does this create a fresh local folder and register it.
+    session has none and runs locally does this create a fresh local folder and register it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="strata-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir()

@@ -24,10 +24,6 @@ from strata.functions import casts
 # The sales feed's file-name rule: the relative path must fully match it (case-sensitive).
 SALES_PATTERN = r".*supply_sales.*\.csv"
 
-# Row counts above which a per-file or per-split lineage table is joined by shuffle
-# instead of being broadcast.
-BROADCAST_ROWS = 500_000
-
 
 @dataclass(frozen=True)
 class Field:
@@ -142,6 +138,16 @@ def list_files(spark: SparkSession, root: str, pattern: str | None = None) -> Da
     )
 
 
+def list_unread_files(spark: SparkSession, root: str, listed: DataFrame) -> DataFrame:
+    """The files under ``root`` that Spark's readers pass over, as ``list_files`` rows: empty ones
+    and those whose name, or a folder's on the way, starts with ``_`` or ``.``."""
+    schema = "_path string, file_name string, size_bytes bigint, modified_us bigint"
+    found = spark.createDataFrame(fs.list_files(root), schema)
+    return found.join(listed.select("file_name"), "file_name", "left_anti").select(
+        "_path", "file_name", "size_bytes", F.timestamp_micros("modified_us").alias("stg_modified_ts")
+    )
+
+
 def content_keys(manifest: DataFrame) -> DataFrame:
     """Adds ``file_content_key`` (MD5 of the file's bytes) and the file system's exact
     ``stg_modified_ts``, both read on executors, one file at a time, in chunks.
@@ -225,15 +231,13 @@ def split_lineage(staged: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def with_lineage(staged: DataFrame, lineage: DataFrame, lineage_rows: int, spec: LandingSpec) -> DataFrame:
+def with_lineage(staged: DataFrame, lineage: DataFrame, spec: LandingSpec) -> DataFrame:
     """Typed rows of listed files with ``file_row_number`` (from 1) and file lineage.
 
-    The lineage table has one row per split; it is broadcast when ``lineage_rows`` is
-    small enough and shuffle-joined otherwise. Rows of files missing from the manifest
+    The lineage table has one row per split. Rows of files missing from the manifest
     (arrived after the listing) are left out.
     """
-    side = F.broadcast(lineage) if lineage_rows <= BROADCAST_ROWS else lineage
-    joined = staged.join(side, ["_path", "_block"], "inner")
+    joined = staged.join(lineage, ["_path", "_block"], "inner")
     row_number = (F.col("_offset") + F.col("_rid") - F.col("_first_rid") + F.lit(1)).cast("bigint")
     return joined.select(
         *[f.name for f in spec.fields],

@@ -41,7 +41,13 @@ def _batch_sink(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def run_until_caught_up(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    """Processes everything available now, in micro-batches, then stops."""
+    """Processes everything available now, in micro-batches, then stops.
+
+    State is kept by RocksDB, so the number of keys is not bounded by memory.
+    """
+    df.sparkSession.conf.set(
+        "spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
     q = (
         df.writeStream.outputMode(mode)
         .foreachBatch(sink)
@@ -54,14 +60,12 @@ def run_until_caught_up(df: DataFrame, checkpoint: str, sink: Callable[[DataFram
         raise q.exception()
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = 1, fmt: str = "parquet") -> DataFrame:
     """Files under ``path`` as a stream, oldest modification time first."""
-    return (
-        spark.readStream.format(fmt).schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .load(path)
-    )
+    reader = spark.readStream.format(fmt).schema(schema).option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(path)
 
 
 def winners_by_key(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -117,13 +121,13 @@ def stream_current_tickets(
 
 
 def stream_touch_counts(
-    spark: SparkSession, source: str, checkpoint: str, counts: str, files_per_batch: int = 1, redelivery_days: int = 40
+    spark: SparkSession, source: str, checkpoint: str, counts: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Distinct touches per (campaign, event, day of ts), each touch counted once.
 
-    Touches are deduplicated in the state store for ``redelivery_days`` of export time, the
-    window in which the same touch may be delivered again; each batch's counts are stored
-    under its batch id and the result sums them.
+    The ids of all touches stay in the state store, on disk, so a touch that is delivered again
+    is never counted twice, however late. Each batch's counts are stored under its batch id and
+    the result sums them.
     """
     schema = T.StructType(
         [T.StructField("export_file", T.StringType()), T.StructField("exported_at", T.TimestampType()),
@@ -132,8 +136,7 @@ def stream_touch_counts(
     rows, _ = keyvalue.ingest(file_stream(spark, source, schema, files_per_batch), keyvalue.CAMPAIGN_TOUCHES)
     first = (
         rows.select("touch_id", "campaign_id", "event", "ts", "exported_at")
-        .withWatermark("exported_at", f"{redelivery_days} days")
-        .dropDuplicatesWithinWatermark(["touch_id"])
+        .dropDuplicates(["touch_id"])
     )
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
@@ -201,7 +204,7 @@ def bookmarked_line_totals(spark: SparkSession, source: str, schema: T.StructTyp
     per-extract totals (lines, units, gross amount) are stored under the batch id, so the
     stored table shows which run aggregated which extract and no extract is counted twice.
     """
-    stream = file_stream(spark, source, schema, files_per_batch=1_000_000)
+    stream = file_stream(spark, source, schema, files_per_batch=None)
 
     def totals(batch: DataFrame, batch_id: int) -> None:
         agg = batch.groupBy("extract_date").agg(
