@@ -18,11 +18,12 @@ FEATURES = ("f_recency", "f_frequency", "f_monetary")
 
 
 def standardised(rfm: DataFrame) -> DataFrame:
+    """Each user's features with mean 0 and deviation 1; spend below nothing counts as nothing."""
     raw = rfm.select(
         "user_id",
         F.col("recency_days").cast("double").alias("f_recency"),
         F.log1p(F.col("frequency").cast("double")).alias("f_frequency"),
-        F.log1p(F.col("monetary").cast("double")).alias("f_monetary"),
+        F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("f_monetary"),
     )
     stats = raw.agg(*[F.avg(c).alias(f"m_{c}") for c in FEATURES], *[F.stddev_pop(c).alias(f"s_{c}") for c in FEATURES]).first()
     cols = []
