@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.words import Hashes, hash_words, mix, slices, text_bytes
-from strata.session import checkpoint_root, ship_package
+from strata.session import scratch_dir, ship_package
 
 #: Words are counted in so many buckets; rarity only steers the speed, so words may share one.
 #: The table of counts has 16 MB for any corpus.
@@ -149,7 +149,6 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
     """
     spark = docs.sparkSession
     ship_package(spark)
-    checkpoint_root(spark)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL").withColumn("text_key", F.hash("text"))
     counted = docs.select("text").mapInArrow(_count_words, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     counted = counted.select("bucket", F.least("n", F.lit(2**31 - 1)).cast("int").alias("n")).toArrow()
@@ -185,10 +184,17 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
             )
 
     schema = "doc_id long, text_key int, line int, a long, b long, bits long, size int, rarest array<long>, places array<int>"
-    found = docs.mapInArrow(lines, schema).checkpoint()
+    folder = scratch_dir(spark, "lines")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """Written once to the shared folder, where lost executors do not matter."""
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    found = stored(docs.mapInArrow(lines, schema), "lines")
     at = F.struct("doc_id", "text_key", "line")
     classes = found.groupBy("a", "b", "size").agg(F.min(at).alias("first"), F.first("bits").alias("bits"), F.first("rarest").alias("rarest"), F.first("places").alias("places"))
-    classes = classes.checkpoint()
+    classes = stored(classes, "classes")
     words = classes.where("size(rarest) > 0").select("a", "size", "bits", "first.*", F.inline(F.arrays_zip("rarest", "places")).alias("word", "place"))
 
     def met(words: DataFrame) -> DataFrame:
@@ -215,27 +221,29 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
                         [pa.array(a[keep].view(np.int64)), pa.array(b[keep].view(np.int64)), _lists(sets.values, sets.counts())], ["a", "b", "words"]
                     )
 
-        return docs.select("text").mapInArrow(chosen, "a long, b long, words array<long>").groupBy("a", "b").agg(F.first("words").alias("words"))
+        return docs.select("text").mapInArrow(chosen, "a long, b long, words array<long>").repartition("a").dropDuplicates(["a", "b"])
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         sets = sets_of(pairs)
         others = sets.select(F.col("a").alias("to_a"), F.col("b").alias("to_b"), F.col("words").alias("others"))
         common = F.size(F.array_intersect("words", "others"))
-        return pairs.join(sets, "a").join(others, "to_a").withColumn(
+        judged = pairs.join(sets, "a").join(others, "to_a").withColumn(
             "similar", 100 * common >= percent * (F.size("words") + F.size("others") - common)
-        ).select("a", "b", "to_a", "to_b", "more", "similar").checkpoint()
+        ).select("a", "b", "to_a", "to_b", "more", "similar")
+        return stored(judged, name)
 
     kind = "a long, to_a long, more boolean"
-    nearest = met(words).mapInArrow(_candidates(percent, None), kind).groupBy("a", "to_a").agg(F.max("more").alias("more")).checkpoint()
-    judged = confirmed(nearest)
+    nearest = met(words).mapInArrow(_candidates(percent, None), kind).groupBy("a", "to_a").agg(F.max("more").alias("more"))
+    judged = confirmed(stored(nearest, "nearest"), "judged")
     similar = judged.where("similar")
     # Where the earliest candidates all fail, the others decide.
     open_sets = judged.groupBy("a", "b").agg(F.max("similar").alias("similar"), F.max("more").alias("more"))
     open_sets = open_sets.where("NOT similar AND more").checkpoint()
     if not open_sets.isEmpty():
-        asked = words.join(open_sets.select("a"), "a", "left_semi").select("word").distinct()
-        rest = met(words.join(asked, "word", "left_semi")).mapInArrow(_candidates(percent, _table(open_sets)), kind).distinct().checkpoint()
-        similar = similar.unionByName(confirmed(rest).where("similar"))
+        asked = _table(open_sets)
+        theirs = _table(_among(words, "a", asked).select(F.col("word").alias("a")))
+        rest = stored(met(_among(words, "word", theirs)).mapInArrow(_candidates(percent, asked), kind).distinct(), "rest")
+        similar = similar.unionByName(confirmed(rest, "judged-rest").where("similar"))
 
     firsts = classes.select("a", "b", "first")
     earlier = similar.join(firsts.select(F.col("a").alias("to_a"), F.col("b").alias("to_b"), F.col("first").alias("match")), ["to_a", "to_b"])
@@ -249,6 +257,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
     )
 
 
+def _among(rows: DataFrame, column: str, table: np.ndarray) -> DataFrame:
+    """The rows whose ``column`` begins as one of the values that filled the table."""
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(table[batch.column(column).to_numpy().view(np.uint64) >> np.uint64(64 - TABLE_BITS)]))
+
+    return rows.mapInArrow(chosen, rows.schema)
+
+
 def _table(names: DataFrame) -> np.ndarray:
     """Which of the 2**TABLE_BITS beginnings of ``a`` occur."""
     table = np.zeros(1 << TABLE_BITS, bool)
