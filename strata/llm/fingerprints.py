@@ -120,12 +120,12 @@ def with_next(docs: DataFrame, compute: Callable[[DataFrame, WindowSpec], DataFr
     with the next smaller doc_id; after the last comes the first.
 
     Rows that share a doc_id follow each other in falling order of their texts; those without
-    one come last. The order is cut into ranges, each of which also gets the row that follows
+    one come last. A null text is an empty one. The order is cut into ranges, each of which also gets the row that follows
     its last one, so no task sees more than a range.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     docs = docs.withColumn("_at", F.coalesce("doc_id", F.lit(-(2**63))))
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.percentile_approx("_at", [k / ranges for k in range(1, ranges)])).first()[0] or []
@@ -147,9 +147,9 @@ def with_next(docs: DataFrame, compute: Callable[[DataFrame, WindowSpec], DataFr
             pa.list_(pa.struct([("r", pa.int64()), ("extra", pa.bool_())])),
         )
 
-    placed = docs.withColumn("_in", F.explode(ranges_of("_at")))
-    order = W.partitionBy("_in.r").orderBy("_in.extra", F.desc("_at"), F.desc("text"))
-    return compute(placed, order).where("NOT _in.extra").drop("_in", "_at")
+    placed = docs.withColumn("_in", F.explode(ranges_of("_at"))).select("doc_id", "text", "_at", "_in.r", "_in.extra")
+    order = W.partitionBy("r").orderBy("extra", F.desc("_at"), F.desc("text"))
+    return compute(placed, order).where("NOT extra").drop("r", "extra", "_at")
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
@@ -158,17 +158,18 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     near_edited and near_next, the likeness to the edited copy and to the next document."""
 
     def compute(rows: DataFrame, order: WindowSpec) -> DataFrame:
-        rows = rows.withColumn("text", F.coalesce("text", F.lit("")))
+        # The first fingerprint comes before the windows, so that the rows are shuffled once.
+        rows = rows.withColumn("fingerprint", fingerprint(F.col("text")))
+        rows = rows.withColumn("_text", F.lead("text").over(order)).withColumn("_next", F.lead("fingerprint").over(order))
         half = F.floor(F.length("text") / 2).cast("int")
-        edited = F.concat(F.left("text", F.length("text") - half), F.left(F.coalesce(F.lead("text").over(order), F.lit("")), half))
+        edited = F.concat(F.left("text", F.length("text") - half), F.left(F.coalesce("_text", F.lit("")), half))
         return (
-            rows.withColumn("edited", edited)
-            .withColumn("fingerprint", fingerprint(F.col("text")))
+            rows.where("NOT extra")
+            .withColumn("edited", edited)
             .withColumn("edited_fingerprint", fingerprint(F.col("edited")))
             .withColumn("near_edited", likeness(F.col("fingerprint"), F.col("edited_fingerprint")))
-            .withColumn("_next", F.coalesce(F.lead("fingerprint").over(order), "fingerprint"))
-            .withColumn("near_next", likeness(F.col("fingerprint"), F.col("_next")))
-            .drop("_next")
+            .withColumn("near_next", likeness(F.col("fingerprint"), F.coalesce("_next", "fingerprint")))
+            .drop("_text", "_next")
         )
 
     return with_next(docs, compute)
