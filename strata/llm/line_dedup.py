@@ -2,11 +2,12 @@
 
 A line is its set of words, ordered by rarity in the corpus. Two sets that are similar enough
 must share one of their rarest words, at places that leave room for the rest to agree, and
-must have similar sizes; so lines meet only under the few rarest words of each. A 64-bit
+must have similar sizes; so lines meet only under the few rarest words of each. A 128-bit
 summary of each set rules out nearly all other pairs that meet, again without losing a similar
 one. The whole sets of the pairs that are left decide.
 
 Lines with equal sets are one class, so a line that stands in many documents is compared once.
+The place of its first line (doc_id, text_key, line) stands for the class.
 """
 
 from __future__ import annotations
@@ -22,13 +23,15 @@ from strata.llm.words import Hashes, hash_words, mix, slices, text_bytes
 from strata.session import scratch_dir, ship_package
 
 #: Words are counted in so many buckets; rarity only steers the speed, so words may share one.
-#: The table of counts has 16 MB for any corpus.
+#: The table of levels has 4 MB for any corpus.
 BUCKETS = 1 << 22
 #: Rows compared at once.
 COMPARED = 1 << 18
-#: Bits of the table that tells which lines' sets are asked for.
-TABLE_BITS = 24
+#: Size of the table that tells which lines' sets are asked for; lines may share an entry.
+ASKED = 1 << 24
 NEWLINE = ord("\n")
+#: What names a line.
+PLACE = ["doc_id", "text_key", "line"]
 
 
 def cut_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,11 +43,23 @@ def cut_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return data, np.concatenate([starts, offsets[-1:]]), np.searchsorted(breaks, offsets[:-1], "right") + np.arange(len(offsets) - 1)
 
 
-def ordered_sets(words: Hashes, counts: np.ndarray) -> Hashes:
-    """The distinct words of each line, the rarest first."""
+def _levels(words: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    return levels[(words % np.uint64(BUCKETS)).astype(np.int64)]
+
+
+def ordered_sets(words: Hashes, levels: np.ndarray) -> Hashes:
+    """The distinct words of each line, the rarest first: by level of frequency (one byte), then by hash."""
     owner = np.repeat(np.arange(len(words.bounds) - 1), words.counts())
-    order = np.lexsort((words.values, counts[(words.values % np.uint64(BUCKETS)).astype(np.int64)], owner))
-    values, owner = words.values[order], owner[order]
+    level = _levels(words.values, levels)
+    # Line, level and as much of the hash as fits into 64 bits sort much faster than three keys.
+    room = 56 - len(words.bounds).bit_length()
+    key = (owner.astype(np.uint64) << np.uint64(8) | level) << np.uint64(room) | words.values >> np.uint64(64 - room)
+    order = np.argsort(key)
+    values, key = words.values[order], key[order]
+    if ((key[1:] == key[:-1]) & (values[1:] != values[:-1])).any():
+        order = np.lexsort((words.values, level, owner))
+        values = words.values[order]
+    owner = owner[order]
     new = np.ones(len(values), bool)
     new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
     return Hashes(values[new], np.searchsorted(owner[new], np.arange(len(words.bounds))))
@@ -54,16 +69,23 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(BUCKETS, np.int64)
     for batch in slices(batches):
         values = hash_words(*text_bytes(batch.column("text"))).values
-        total += np.bincount((values % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        np.add.at(total, (values % np.uint64(BUCKETS)).astype(np.int64), 1)
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["bucket", "n"])
 
 
 def _summaries(sets: Hashes) -> list[np.ndarray]:
-    """For each set that is not empty: two sums that name it, and a bit for each word's first six bits."""
+    """For each set that is not empty: two sums that name it, and 128 bits of which each word sets one."""
     starts = sets.bounds[:-1]
     bits = np.uint64(1) << (sets.values >> np.uint64(58))
-    return [np.add.reduceat(sets.values, starts), np.add.reduceat(mix(sets.values), starts), np.bitwise_or.reduceat(bits, starts)]
+    upper = (sets.values >> np.uint64(57) & np.uint64(1)).astype(bool)
+    halves = [np.bitwise_or.reduceat(np.where(half, bits, np.uint64(0)), starts) for half in (upper, ~upper)]
+    return [np.add.reduceat(sets.values, starts), np.add.reduceat(mix(sets.values), starts), *halves]
+
+
+def _short(words: np.ndarray) -> np.ndarray:
+    """Half of each word's hash: enough to bring lines together, as whole sets are compared later."""
+    return words.astype(np.uint32).view(np.int32)
 
 
 def _only(sets: Hashes, wanted: np.ndarray) -> Hashes:
@@ -72,54 +94,45 @@ def _only(sets: Hashes, wanted: np.ndarray) -> Hashes:
 
 
 def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values.view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values))
 
 
 def _similar(size: np.ndarray, other: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     return 100 * common >= percent * (size + other - common)
 
 
-def _candidates(percent: int, asked: np.ndarray | None):
-    """Pairs of sets that may be similar, from rows sorted by word, then by first place.
+def _candidates(percent: int, every: bool):
+    """Pairs of sets that may be similar, from rows sorted by word, then by first line.
 
-    The first name of a set stands for it here; sets that share one are told apart later on.
-
-    For each set the earliest candidate only, or with ``asked`` all candidates of the sets whose
-    names are in that table.
+    For each set the earliest candidate, and whether there are more; or with ``every`` all
+    candidates of the sets that are ``open``.
     """
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
-        word, a, size, place, bits = (rows.column(c).to_numpy() for c in ("word", "a", "size", "place", "bits"))
-        bits = bits.view(np.uint64)
+        word, size, place, bits, more_bits = (rows.column(c).to_numpy() for c in ("word", "size", "place", "bits", "more_bits"))
+        bits, more_bits = bits.view(np.uint64), more_bits.view(np.uint64)
         starts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
-        rank = np.arange(len(word)) - np.repeat(starts, np.diff(np.concatenate([starts, [len(word)]])))
-        left, best, more = np.flatnonzero(rank > 0), np.full(len(word), -1), np.zeros(len(word), bool)
-        if asked is not None:
-            left = left[asked[a[left].view(np.uint64) >> np.uint64(64 - TABLE_BITS)]]
-        pairs, lag = [], 1
+        start = np.repeat(starts, np.diff(np.concatenate([starts, [len(word)]])))
+        rank, found = np.arange(len(word)) - start, np.zeros(len(word), np.int8)
+        left = np.flatnonzero((rank > 0) & rows.column("open").to_numpy() if every else rank > 0)
+        pairs, step = [np.zeros((2, 0), np.int64)], 0
         while len(left):
-            other = left - lag
+            other = start[left] + step
             n, m = size[left], size[other]
             # The shared word is the first in common: what follows it in each set bounds the rest.
             room = np.minimum(n - place[left], m - place[other])
             # Bits that only one set has are words that only it has.
-            apart = np.bitwise_count(bits[left] ^ bits[other]).astype(np.int64)
+            apart = np.bitwise_count(bits[left] ^ bits[other]).astype(np.int64) + np.bitwise_count(more_bits[left] ^ more_bits[other])
             hit = _similar(n, m, np.minimum(room, (n + m - apart) // 2), percent)
-            if asked is None:
-                more[left[hit]] = best[left[hit]] >= 0
-                best[left[hit]] = other[hit]
-            else:
-                pairs.append(np.stack([left[hit], other[hit]]))
-            lag += 1
-            left = left[rank[left] >= lag]
-        if asked is None:
-            later = np.flatnonzero(best >= 0)
-            earlier = best[later]
-        else:
-            later, earlier = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(a[later]), pa.array(a[earlier]), pa.array(more[later])], ["a", "to_a", "more"]
-        )
+            fresh = hit if every else hit & (found[left] == 0)
+            pairs.append(np.stack([left[fresh], other[fresh]]))
+            if not every:
+                found[left[hit]] += 1
+            step += 1
+            left = left[(rank[left] > step) & (found[left] < 2)]
+        later, earlier = np.concatenate(pairs, axis=1)
+        first = pa.StructArray.from_arrays([rows.column(c).combine_chunks() for c in PLACE], PLACE)
+        return pa.RecordBatch.from_arrays([first.take(pa.array(later)), first.take(pa.array(earlier)), pa.array(found[later] > 1)], ["first", "match", "more"])
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -152,38 +165,36 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text IS NOT NULL").withColumn("text_key", F.hash("text"))
     counted = docs.select("text").mapInArrow(_count_words, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     counted = counted.select("bucket", F.least("n", F.lit(2**31 - 1)).cast("int").alias("n")).toArrow()
-    counts = np.zeros(BUCKETS, np.int32)
-    counts[counted.column("bucket").to_numpy()] = counted.column("n").to_numpy()
+    levels = np.zeros(BUCKETS, np.uint8)
+    levels[counted.column("bucket").to_numpy()] = 8 * np.log2(counted.column("n").to_numpy())
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, offsets, firsts = cut_lines(batch.column("text"))
-            sets = ordered_sets(hash_words(data, offsets), counts)
+            sets = ordered_sets(hash_words(data, offsets), levels)
             wanted = sets.counts() >= least_words
             text = np.searchsorted(firsts, np.flatnonzero(wanted), "right") - 1
             sets = _only(sets, wanted)
             size = sets.counts()
             prefix = size - -(-percent * size // 100) + 1
             place = np.arange(len(sets.values)) - np.repeat(sets.bounds[:-1], size)
-            a, b, bits = _summaries(sets) if len(size) else [np.zeros(0, np.uint64)] * 3
-            # A word that the corpus has once cannot bring two lines together.
-            shared = (place < np.repeat(prefix, size)) & (counts[(sets.values % np.uint64(BUCKETS)).astype(np.int64)] > 1)
-            owner = np.repeat(np.arange(len(size)), size)[shared]
-            n_shared = np.bincount(owner, minlength=len(size))
+            summaries = _summaries(sets) if len(size) else [np.zeros(0, np.uint64)] * 4
+            rarest = place < np.repeat(prefix, size)
+            # A word that the corpus has once cannot bring two lines together; 0 holds its place.
+            words = np.where(_levels(sets.values, levels) > 0, _short(sets.values), np.int32(0))[rarest]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(text)),
                     batch.column("text_key").take(pa.array(text)),
                     pa.array(np.flatnonzero(wanted) - firsts[text], pa.int32()),
-                    *[pa.array(x.view(np.int64)) for x in (a, b, bits)],
+                    *[pa.array(x.view(np.int64)) for x in summaries],
                     pa.array(size, pa.int32()),
-                    _lists(sets.values[shared], n_shared),
-                    _lists(place[shared], n_shared).cast(pa.list_(pa.int32())),
+                    _lists(words, prefix),
                 ],
-                ["doc_id", "text_key", "line", "a", "b", "bits", "size", "rarest", "places"],
+                ["doc_id", "text_key", "line", "a", "b", "bits", "more_bits", "size", "rarest"],
             )
 
-    schema = "doc_id long, text_key int, line int, a long, b long, bits long, size int, rarest array<long>, places array<int>"
+    schema = "doc_id long, text_key int, line int, a long, b long, bits long, more_bits long, size int, rarest array<int>"
     folder = scratch_dir(spark, "lines")
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -192,62 +203,66 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
         return spark.read.parquet(f"{folder}/{name}")
 
     found = stored(docs.mapInArrow(lines, schema), "lines")
-    at = F.struct("doc_id", "text_key", "line")
-    classes = found.groupBy("a", "b", "size").agg(F.min(at).alias("first"), F.first("bits").alias("bits"), F.first("rarest").alias("rarest"), F.first("places").alias("places"))
+    at = F.struct(*PLACE)
+    classes = found.groupBy("a", "b", "size").agg(
+        F.min(at).alias("first"), F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("bits", "more_bits", "rarest"))
+    )
     classes = stored(classes, "classes")
-    words = classes.where("size(rarest) > 0").select("a", "size", "bits", "first.*", F.inline(F.arrays_zip("rarest", "places")).alias("word", "place"))
+    words = classes.select("first.*", "size", "bits", "more_bits", F.posexplode("rarest").alias("place", "word")).where("word != 0")
 
     def met(words: DataFrame) -> DataFrame:
         """The rows of each word together, the line that stands first before the others."""
-        rows = words.repartition("word").sortWithinPartitions("word", "doc_id", "text_key", "line")
-        return rows.select("word", "a", "size", "place", "bits")
+        return words.repartition("word").sortWithinPartitions("word", "doc_id", "text_key", "line")
 
     def sets_of(pairs: DataFrame) -> DataFrame:
-        """(a, b, words) of the classes in ``pairs``, and of a few others."""
-        table = _table(pairs.select(F.explode(F.array("a", "to_a")).alias("a")))
+        """(first, words) of the classes in ``pairs``, and of a few other lines."""
+        lines = pairs.select(F.explode(F.array("first", "match")).alias("at")).select("at.*")
+        entries = lines.select(((F.col("text_key").cast("long") + F.col("line") * 40503) % ASKED).alias("entry")).distinct().toPandas()
+        asked = np.zeros(ASKED, bool)
+        asked[entries["entry"].to_numpy(np.int64)] = True  # a negative entry counts from the end
 
         def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                data, offsets, _ = cut_lines(batch.column("text"))
-                sets = ordered_sets(hash_words(data, offsets), counts)
-                sets = _only(sets, sets.counts() >= least_words)
-                if len(sets.values):
-                    a, b, _ = _summaries(sets)
-                    _, once = np.unique(a, return_index=True)
-                    keep = np.zeros(len(a), bool)
-                    keep[once] = table[a[once] >> np.uint64(64 - TABLE_BITS)]
-                    sets = _only(sets, keep)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(a[keep].view(np.int64)), pa.array(b[keep].view(np.int64)), _lists(sets.values, sets.counts())], ["a", "b", "words"]
-                    )
-
-        return docs.select("text").mapInArrow(chosen, "a long, b long, words array<long>").repartition("a").dropDuplicates(["a", "b"])
+                data, offsets, firsts = cut_lines(batch.column("text"))
+                text = np.searchsorted(firsts, np.arange(len(offsets) - 1), "right") - 1
+                line = np.arange(len(offsets) - 1) - firsts[text]
+                wanted = asked[np.fmod(batch.column("text_key").to_numpy().astype(np.int64)[text] + line * 40503, ASKED)]
+                lengths = np.diff(offsets)
+                data, offsets = data[np.repeat(wanted, lengths)], np.concatenate([[0], np.cumsum(lengths[wanted])])
+                sets = ordered_sets(hash_words(data, offsets), levels)
+                text = pa.array(text[wanted])
+                at = [batch.column("doc_id").take(text), batch.column("text_key").take(text), pa.array(line[wanted], pa.int32())]
+                yield pa.RecordBatch.from_arrays([*at, _lists(sets.values.view(np.int64), sets.counts())], ["doc_id", "text_key", "line", "words"])
+
+        found = docs.mapInArrow(chosen, "doc_id long, text_key int, line int, words array<long>")
+        return found.select(at.alias("first"), "words").dropDuplicates(["first"])
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         sets = sets_of(pairs)
-        others = sets.select(F.col("a").alias("to_a"), F.col("b").alias("to_b"), F.col("words").alias("others"))
+        others = sets.select(F.col("first").alias("match"), F.col("words").alias("others"))
         common = F.size(F.array_intersect("words", "others"))
-        judged = pairs.join(sets, "a").join(others, "to_a").withColumn(
-            "similar", 100 * common >= percent * (F.size("words") + F.size("others") - common)
-        ).select("a", "b", "to_a", "to_b", "more", "similar")
-        return stored(judged, name)
-
-    kind = "a long, to_a long, more boolean"
-    nearest = met(words).mapInArrow(_candidates(percent, None), kind).groupBy("a", "to_a").agg(F.max("more").alias("more"))
+        similar = 100 * common >= percent * (F.size("words") + F.size("others") - common)
+        return stored(pairs.join(sets, "first").join(others, "match").select("first", "match", "more", similar.alias("similar")), name)
+
+    place = "struct<doc_id: long, text_key: int, line: int>"
+    kind = f"first {place}, match {place}, more boolean"
+    nearest = met(words).mapInArrow(_candidates(percent, every=False), kind).groupBy("first", "match").agg(F.max("more").alias("more"))
+    # Two words with equal short hashes bring a set together with itself.
+    nearest = nearest.where("first != match")
     judged = confirmed(stored(nearest, "nearest"), "judged")
     similar = judged.where("similar")
     # Where the earliest candidates all fail, the others decide.
-    open_sets = judged.groupBy("a", "b").agg(F.max("similar").alias("similar"), F.max("more").alias("more"))
-    open_sets = open_sets.where("NOT similar AND more").checkpoint()
-    if not open_sets.isEmpty():
-        asked = _table(open_sets)
-        theirs = _table(_among(words, "a", asked).select(F.col("word").alias("a")))
-        rest = stored(met(_among(words, "word", theirs)).mapInArrow(_candidates(percent, asked), kind).distinct(), "rest")
+    undecided = judged.groupBy("first").agg(F.max("similar").alias("similar"), F.max("more").alias("more")).where("NOT similar AND more")
+    undecided = stored(undecided.select("first").withColumn("open", F.lit(True)), "undecided")
+    if not undecided.isEmpty():
+        # Stored first, so that Spark knows their sizes when it plans the joins.
+        theirs = stored(words.withColumn("first", at).join(undecided, "first", "left_semi").select("word").distinct(), "their-words")
+        again = words.join(theirs, "word", "left_semi").withColumn("first", at).join(undecided, "first", "left").withColumn("open", F.col("open").isNotNull()).drop("first")
+        rest = stored(met(again).mapInArrow(_candidates(percent, every=True), kind).where("first != match").distinct(), "rest")
         similar = similar.unionByName(confirmed(rest, "judged-rest").where("similar"))
 
-    firsts = classes.select("a", "b", "first")
-    earlier = similar.join(firsts.select(F.col("a").alias("to_a"), F.col("b").alias("to_b"), F.col("first").alias("match")), ["to_a", "to_b"])
-    matches = firsts.join(earlier.groupBy("a", "b").agg(F.min("match").alias("match")), ["a", "b"], "left")
+    matches = classes.select("a", "b", "first", "n").join(similar.groupBy("first").agg(F.min("match").alias("match")), "first", "left")
+    matches = matches.where("n > 1 OR match IS NOT NULL").drop("n")
     source = F.least("first", "match")
     return (
         found.select("doc_id", "text_key", "line", "a", "b")
@@ -257,23 +272,6 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
     )
 
 
-def _among(rows: DataFrame, column: str, table: np.ndarray) -> DataFrame:
-    """The rows whose ``column`` begins as one of the values that filled the table."""
-
-    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(table[batch.column(column).to_numpy().view(np.uint64) >> np.uint64(64 - TABLE_BITS)]))
-
-    return rows.mapInArrow(chosen, rows.schema)
-
-
-def _table(names: DataFrame) -> np.ndarray:
-    """Which of the 2**TABLE_BITS beginnings of ``a`` occur."""
-    table = np.zeros(1 << TABLE_BITS, bool)
-    table[names.select(F.shiftrightunsigned("a", 64 - TABLE_BITS).alias("k")).distinct().toPandas()["k"].to_numpy(np.int64)] = True
-    return table
-
-
 def drop_repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds; all rows and columns stay.
 
