@@ -12,6 +12,7 @@ The place of its first line (doc_id, text_key, line) stands for the class.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +28,7 @@ from strata.session import scratch_dir, ship_package
 BUCKETS = 1 << 22
 #: Rows compared at once.
 COMPARED = 1 << 18
-#: Size of the table that tells which lines' sets are asked for; lines may share an entry.
+#: Size of the tables that tell which lines and words are asked for; several may share an entry.
 ASKED = 1 << 24
 NEWLINE = ord("\n")
 #: What names a line.
@@ -208,7 +209,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
         F.min(at).alias("first"), F.count("*").alias("n"), *(F.first(c).alias(c) for c in ("bits", "more_bits", "rarest"))
     )
     classes = stored(classes, "classes")
-    words = classes.select("first.*", "size", "bits", "more_bits", F.posexplode("rarest").alias("place", "word")).where("word != 0")
+
+    def words_of(classes: DataFrame, *more: str) -> DataFrame:
+        return classes.select("first.*", "size", "bits", "more_bits", *more, F.posexplode("rarest").alias("place", "word")).where("word != 0")
 
     def met(words: DataFrame) -> DataFrame:
         """The rows of each word together, the line that stands first before the others."""
@@ -217,16 +220,14 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
     def sets_of(pairs: DataFrame) -> DataFrame:
         """(first, words) of the classes in ``pairs``, and of a few other lines."""
         lines = pairs.select(F.explode(F.array("first", "match")).alias("at")).select("at.*")
-        entries = lines.select(((F.col("text_key").cast("long") + F.col("line") * 40503) % ASKED).alias("entry")).distinct().toPandas()
-        asked = np.zeros(ASKED, bool)
-        asked[entries["entry"].to_numpy(np.int64)] = True  # a negative entry counts from the end
+        asked = _table(lines.select(F.pmod(F.col("text_key") + F.col("line").cast("long") * 40503, F.lit(ASKED)).alias("entry")))
 
         def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
                 data, offsets, firsts = cut_lines(batch.column("text"))
                 text = np.searchsorted(firsts, np.arange(len(offsets) - 1), "right") - 1
                 line = np.arange(len(offsets) - 1) - firsts[text]
-                wanted = asked[np.fmod(batch.column("text_key").to_numpy().astype(np.int64)[text] + line * 40503, ASKED)]
+                wanted = asked[(batch.column("text_key").to_numpy()[text] + line * 40503) % ASKED]
                 lengths = np.diff(offsets)
                 data, offsets = data[np.repeat(wanted, lengths)], np.concatenate([[0], np.cumsum(lengths[wanted])])
                 sets = ordered_sets(hash_words(data, offsets), levels)
@@ -246,7 +247,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
 
     place = "struct<doc_id: long, text_key: int, line: int>"
     kind = f"first {place}, match {place}, more boolean"
-    nearest = met(words).mapInArrow(_candidates(percent, every=False), kind).groupBy("first", "match").agg(F.max("more").alias("more"))
+    nearest = met(words_of(classes)).mapInArrow(_candidates(percent, every=False), kind).groupBy("first", "match").agg(F.max("more").alias("more"))
     # Two words with equal short hashes bring a set together with itself.
     nearest = nearest.where("first != match")
     judged = confirmed(stored(nearest, "nearest"), "judged")
@@ -255,9 +256,28 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
     undecided = judged.groupBy("first").agg(F.max("similar").alias("similar"), F.max("more").alias("more")).where("NOT similar AND more")
     undecided = stored(undecided.select("first").withColumn("open", F.lit(True)), "undecided")
     if not undecided.isEmpty():
-        # Stored first, so that Spark knows their sizes when it plans the joins.
-        theirs = stored(words.withColumn("first", at).join(undecided, "first", "left_semi").select("word").distinct(), "their-words")
-        again = words.join(theirs, "word", "left_semi").withColumn("first", at).join(undecided, "first", "left").withColumn("open", F.col("open").isNotNull()).drop("first")
+        # Only sets of like size that share a word with an undecided one. A size class is a little
+        # wider than the ratio of similar sizes, so those are at most one class apart.
+        step = -1.01 * math.log(percent / 100) if percent < 100 else 1.0
+        theirs = words_of(classes.join(undecided, "first", "left_semi"))
+        near = F.explode(F.array(*(F.floor(F.log("size") / step) + k for k in (-1, 0, 1)))).alias("sizes")
+        entry = F.pmod(F.col("word") + F.col("sizes") * 40503, F.lit(ASKED)).alias("entry")
+        table = _table(theirs.select("word", near).select(entry))
+
+        def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                sizes, rarest = np.floor(np.log(batch.column("size").to_numpy()) / step).astype(np.int64), batch.column("rarest")
+                words, owner = rarest.flatten().to_numpy(), np.repeat(np.arange(len(batch)), rarest.value_lengths().to_numpy())
+                keep = np.zeros(len(batch), bool)
+                wanted = table[(words + sizes[owner] * 40503) % ASKED] & (words != 0)
+                keep[owner[wanted]] = True
+                words = np.where(wanted, words, np.int32(0))[keep[owner]]
+                batch = batch.filter(pa.array(keep))
+                yield batch.set_column(batch.schema.get_field_index("rarest"), "rarest", _lists(words, batch.column("rarest").value_lengths().to_numpy()))
+
+        chosen = classes.select("first", "size", "bits", "more_bits", "rarest")
+        chosen = chosen.mapInArrow(alike, chosen.schema).join(undecided, "first", "left").withColumn("open", F.col("open").isNotNull())
+        again = words_of(chosen, "open")
         rest = stored(met(again).mapInArrow(_candidates(percent, every=True), kind).where("first != match").distinct(), "rest")
         similar = similar.unionByName(confirmed(rest, "judged-rest").where("similar"))
 
@@ -272,6 +292,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
     )
 
 
+def _table(entries: DataFrame) -> np.ndarray:
+    """Which of the numbers below ASKED occur in the column ``entry``."""
+    table = np.zeros(ASKED, bool)
+    table[entries.distinct().toPandas()["entry"].to_numpy(np.int64)] = True
+    return table
+
+
 def drop_repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds; all rows and columns stay.
 
