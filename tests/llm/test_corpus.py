@@ -157,6 +157,16 @@ def test_repeated_lines_equal_all_pairs(docs, none, texts):
     assert line_dedup.repeated_lines(none).count() == 0
 
 
+def test_long_lines_whose_earliest_candidates_fail_still_meet_their_copies(spark):
+    """Invented lines of 400 of the same 1000 words; the last five are edited copies of later ones."""
+    rng = random.Random(5)
+    lines = [rng.sample(range(1000), 400) for _ in range(30)]
+    lines += [[*lines[k][:-10], *range(2000, 2010)] for k in range(20, 25)]
+    docs = spark.createDataFrame([(k, " ".join(f"v{w}" for w in line)) for k, line in enumerate(lines)], "doc_id long, text string")
+    found = line_dedup.repeated_lines(docs).collect()
+    assert sorted((r.doc_id, r.first_doc_id) for r in found) == [(30 + k, 20 + k) for k in range(5)]
+
+
 def test_benchmark_copies_with_edits_are_found(spark, docs, none):
     """Invented items, one copied whole, one with changed, missing and added words, one not at all."""
     rng = random.Random(9)
