@@ -57,9 +57,9 @@ def test_catalog_shows_the_last_gold_run(spark, workdir):
 
 def test_deprecation_keeps_the_table(spark, workdir):
     columns = spark.createDataFrame([("old", "id", "int")], "table_name string, column_name string, data_type string")
-    catalog.apply_schemas(spark, columns, "edge_catalog", workdir)
+    catalog.apply_schemas(spark, columns, "edge_catalog", {"old": f"{workdir}/old"})
     spark.createDataFrame([(1,)], "id int").write.mode("append").parquet(f"{workdir}/old")
-    catalog.apply_schemas(spark, columns, "edge_catalog", f"{workdir}/elsewhere", {"deprecated": "true"})
+    catalog.apply_schemas(spark, columns, "edge_catalog", {"old": f"{workdir}/elsewhere"}, {"deprecated": "true"})
     spark.catalog.refreshTable("edge_catalog.old")
     assert spark.table("edge_catalog.old").count() == 1
     assert ("deprecated", "true") in [tuple(r) for r in spark.sql("SHOW TBLPROPERTIES edge_catalog.old").collect()]
