@@ -1,9 +1,10 @@
-"""Copies of benchmark items in documents, found by rare seeds and confirmed by alignment.
+"""Copies of benchmark items in documents, found by shared seeds and confirmed by alignment.
 
-Every run of ``SEED`` words of an item is a possible seed. All of them are counted in the
-corpus, and the rarer half of each item's seeds bring together the documents and the items that
-share one. A Smith-Waterman alignment of the item with the passage around the seeds then
-scores the copy, so passages with changed, missing or added words are found as well.
+Every run of ``SEED`` words of an item is a seed, and each one brings together the documents and
+the items that share it: in an edited copy any of them may be the only one left. A
+Smith-Waterman alignment of the item with the passage around the seeds then scores the copy, so
+passages with changed, missing or added words are found as well. Passages with too few of the
+item's words to reach the least score are not aligned.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from strata.llm.words import Hashes, hash_words, shingles, slices, text_bytes
@@ -51,6 +51,13 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     return best / (MATCH * max(len(item), 1)), *span
 
 
+def reachable(item: np.ndarray, passage: np.ndarray) -> float:
+    """No alignment scores higher: the best stretch of the passage if each word that the item has matches."""
+    gains = np.where(np.isin(passage, item), MATCH, max(MISMATCH, GAP))
+    sums = np.concatenate([[0], np.cumsum(gains)])
+    return float((sums - np.minimum.accumulate(sums)).max()) / (MATCH * max(len(item), 1))
+
+
 def _table(hashes: np.ndarray) -> np.ndarray:
     """A bit for each possible value of the hashes' first TABLE_BITS bits."""
     bits = np.zeros(1 << TABLE_BITS, bool)
@@ -86,7 +93,8 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5)
     """(doc_id, item_id, score, first_word, last_word) for each copy of a benchmark item.
 
     ``docs`` has (doc_id, text), ``benchmark`` (item_id, text). A score of 1 is a word-for-word
-    copy; copies from ``least_score`` on are returned, the best one for each document and item.
+    copy; copies from ``least_score`` on that share a run of SEED words with the item are returned,
+    the best one for each document and item.
     Places are word numbers in the document, the end exclusive. Items of fewer than SEED words
     are looked for as a whole, as documents of that one run of words. Texts that are null or
     have no word match nothing, nor do rows without an id.
@@ -99,22 +107,7 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5)
     items = benchmark.mapInArrow(_item_seeds, "item_id long, words array<long>, seeds array<long>").where("size(words) > 0").checkpoint()
     seeds = items.select("item_id", F.explode("seeds").alias("seed")).distinct()
     reach = items.agg(F.max(F.size("words"))).first()[0] or 0
-    every = _seed_table(seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            values = shingles(hash_words(*text_bytes(batch.column("text"))), SEED, whole_if_short=True).values
-            found, n = np.unique(values[_possible(values, every)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["seed", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    order = W.partitionBy("item_id").orderBy(F.coalesce("n", F.lit(0)), "seed")
-    rare = (
-        seeds.join(counts, "seed", "left")
-        .select("item_id", "seed", F.percent_rank().over(order).alias("place"))
-        .where("place <= 0.5").select("item_id", "seed").checkpoint()
-    )
-    wanted = _seed_table(rare)
+    wanted = _seed_table(seeds)
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each seed of a passage; seeds closer than the longest item share one."""
@@ -141,14 +134,15 @@ def find_copies(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5)
     near = docs.mapInArrow(passages, "doc_id long, first long, passage array<long>, seeds array<long>")
     pairs = (
         near.select("doc_id", "first", "passage", F.explode("seeds").alias("seed"))
-        .join(rare, "seed")
+        .join(seeds, "seed")
         .groupBy("doc_id", "first", "item_id").agg(F.first("passage").alias("passage"))
         .join(items.select("item_id", "words"), "item_id")
     )
 
     @F.pandas_udf("score double, first_word long, last_word long")
     def aligned(item: pd.Series, passage: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([align(*pair) for pair in zip(item, passage)], columns=["score", "first_word", "last_word"])
+        found = [align(*pair) if reachable(*pair) >= least_score else (0.0, 0, 0) for pair in zip(item, passage)]
+        return pd.DataFrame(found, columns=["score", "first_word", "last_word"])
 
     scored = pairs.select("doc_id", "item_id", "first", aligned("words", "passage").alias("a"))
     best = scored.where(F.col("a.score") >= least_score).groupBy("doc_id", "item_id").agg(F.max(F.struct("a.score", (-F.col("first")).alias("back"), "a")).alias("m"))

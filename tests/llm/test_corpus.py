@@ -184,6 +184,24 @@ def test_benchmark_copies_with_edits_are_found(spark, docs, none):
     assert decontamination.find_copies(none, bench).count() == decontamination.find_copies(corpus, none.withColumnRenamed("doc_id", "item_id")).count() == 0
 
 
+def test_benchmark_copies_with_every_fifth_word_replaced_are_found(spark):
+    """Invented items; the second one stands in the corpus word for word as well."""
+    rng = random.Random(11)
+    items = [[f"w{rng.randrange(10**6)}" for _ in range(30)] for _ in range(2)]
+    edited = [[f"new{k}" if k % 5 == 4 else w for k, w in enumerate(item)] for item in items]
+    corpus = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate([*edited, items[1]])], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.score for r in decontamination.find_copies(corpus, bench).collect()}
+    assert set(found) == {(0, 0), (1, 1), (2, 1)} and found[2, 1] == 1 and 0.6 < found[0, 0] < 0.8
+
+
+def test_passages_are_left_out_only_if_no_alignment_can_reach_the_score():
+    rng = np.random.default_rng(2)
+    for _ in range(300):
+        item, passage = rng.integers(0, 12, rng.integers(1, 15)), rng.integers(0, 20, rng.integers(1, 40))
+        assert decontamination.align(item, passage)[0] <= decontamination.reachable(item, passage)
+
+
 def test_fingerprints_follow_the_texts(docs, none, texts):
     rows = fingerprints.edited_fingerprints(docs).collect()
     assert len(rows) == len(texts)
