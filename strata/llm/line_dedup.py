@@ -7,7 +7,9 @@ summary of each set rules out nearly all other pairs that meet, again without lo
 one. The whole sets of the pairs that are left decide.
 
 Lines with equal sets are one class, so a line that stands in many documents is compared once.
-The place of its first line (doc_id, text_key, line) stands for the class.
+The place of its first line (doc_id, text_key, line) stands for the class. Sets so small that
+only equal ones are similar enough, such as lines in scripts without spaces, need no more than
+their class.
 """
 
 from __future__ import annotations
@@ -152,14 +154,14 @@ def _candidates(percent: int, every: bool):
     return candidates
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Each line of (doc_id, text) that repeats an earlier one: doc_id, text_key, line, first_doc_id, first_line.
 
     Lines count from 0 and are split at line feeds. A line repeats an earlier one if
     100 * intersection >= percent * union of their sets of words (A-Z lower-cased), also where
     the earlier one repeats another. Earlier means a smaller doc_id (those without one come
     first), then text_key (a hash of the text), then line. Rows with equal doc_id and text are
-    one document. Lines of fewer than ``least_words`` distinct words never repeat.
+    one document. Lines without a word never repeat.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -173,11 +175,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) ->
         for batch in slices(batches):
             data, offsets, firsts = cut_lines(batch.column("text"))
             sets = ordered_sets(hash_words(data, offsets), levels)
-            wanted = sets.counts() >= least_words
+            wanted = sets.counts() > 0
             text = np.searchsorted(firsts, np.flatnonzero(wanted), "right") - 1
             sets = _only(sets, wanted)
             size = sets.counts()
-            prefix = size - -(-percent * size // 100) + 1
+            # Where one more word already makes a set too different, only equal sets are similar.
+            prefix = np.where(100 * size >= percent * (size + 1), size - -(-percent * size // 100) + 1, 0)
             place = np.arange(len(sets.values)) - np.repeat(sets.bounds[:-1], size)
             summaries = _summaries(sets) if len(size) else [np.zeros(0, np.uint64)] * 4
             rarest = place < np.repeat(prefix, size)
@@ -299,12 +302,12 @@ def _table(entries: DataFrame) -> np.ndarray:
     return table
 
 
-def drop_repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` without the lines that ``repeated_lines`` finds; all rows and columns stay.
 
     A text of which every line repeats becomes empty.
     """
-    gone = repeated_lines(docs, percent, least_words).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("gone"))
+    gone = repeated_lines(docs, percent).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("gone"))
     gone = gone.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "gone")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains("_gone", k.cast("long"))), "\n")
     joined = docs.join(

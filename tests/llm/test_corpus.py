@@ -148,7 +148,7 @@ def test_large_groups_meet_block_by_block(spark, monkeypatch):
 
 def test_repeated_lines_equal_all_pairs(docs, none, texts):
     lines = sorted({(doc_id is not None, doc_id or 0, k, frozenset(words_of(line))) for doc_id, text in texts for k, line in enumerate((text or "").split("\n"))}, key=lambda x: x[:3])
-    lines = [x for x in lines if len(x[3]) >= 5]
+    lines = [x for x in lines if x[3]]
     want = {x[:3] for at, x in enumerate(lines) if any(100 * len(x[3] & y[3]) >= 80 * len(x[3] | y[3]) for y in lines[:at])}
     found = line_dedup.repeated_lines(docs).collect()
     assert {(r.doc_id is not None, r.doc_id or 0, r.line) for r in found} == want and want
@@ -157,6 +157,14 @@ def test_repeated_lines_equal_all_pairs(docs, none, texts):
     assert line_dedup.repeated_lines(none).count() == 0
 
 
+def test_short_lines_and_lines_without_spaces_repeat(spark):
+    """Invented lines: one to five words, and a long Chinese one that counts as a single word."""
+    chinese = "这是一行为测试而编写的没有空格的长文字"
+    texts = [f"one\n\n{chinese}\nab cd ef\nba ko mi ru", f"{chinese}\n\nab cd eg\nAB cd ef\nba ko mi ru te\nonly", "one\nba ko"]
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.first_doc_id, r.first_line) for r in found) == [(1, 0, 0, 2), (1, 3, 0, 3), (1, 4, 0, 4), (2, 0, 0, 0)]
+
+
 def test_long_lines_whose_earliest_candidates_fail_still_meet_their_copies(spark):
     """Invented lines of 400 of the same 1000 words; the last five are edited copies of later ones."""
     rng = random.Random(5)
