@@ -267,6 +267,42 @@ def test_language_model_counts(docs, none, texts):
     assert language_model.score_documents(none.withColumn("held_out", F.lit(False))).count() == 0
 
 
+@pytest.mark.parametrize("sent", [1 << 20, 300, 0])
+def test_every_context_counts_however_rare(spark, monkeypatch, sent):
+    """Invented texts, against a plain model of all contexts; few of them are states, and few n-grams are sent."""
+    monkeypatch.setattr(language_model, "CONTEXTS", 40)
+    monkeypatch.setattr(language_model, "SENT", sent)
+    rng = random.Random(8)
+    rows = [(k, k % 5 == 0, made_up(rng, rng.randint(0, 30)) + (f" new{k}" if k % 3 == 0 else "")) for k in range(40)]
+    follow: dict = {}
+    seen: dict = {}
+    for _, held_out, text in rows:
+        spelled = "\0" + "".join(w + " " for w in text.split()) + "\0"
+        for w in [] if held_out else [*text.split(), None]:
+            seen[w] = seen.get(w, 0) + 1
+        for at in range(1, 1 if held_out else len(spelled)):
+            for length in range(min(at, 5) + 1):
+                after = follow.setdefault(spelled[at - length : at], {})
+                after[spelled[at]] = after.get(spelled[at], 0) + 1
+
+    def chance(context: str, symbol: str) -> float:
+        lower = chance(context[1:], symbol) if context else 1 / 256
+        after = follow.get(context, {})
+        return (after.get(symbol, 0) + len(after) * lower) / (sum(after.values()) + len(after)) if after else lower
+
+    want = {}
+    for doc_id, _, text in rows:
+        before, want[doc_id] = "\0", 0.0
+        for w in [*text.split(), None]:
+            spelling = 1.0
+            for symbol in "\0" if w is None else w + " ":
+                spelling *= chance(before[-5:], symbol)
+                before += symbol
+            want[doc_id] += np.log10(0.3 * seen.get(w, 0) / sum(seen.values()) + 0.7 * spelling)
+    found = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, held_out boolean, text string")).collect()
+    assert {r.doc_id: r.score for r in found} == pytest.approx(want, abs=1e-3)
+
+
 def test_automaton_walks_like_one_pass():
     counts = {0: {(): {97: 5, 98: 3}}, 1: {(97,): {98: 3, 97: 1}, (98,): {97: 2}}, 2: {(97, 98): {97: 2}}}
     automaton = language_model.Automaton(counts)
