@@ -52,13 +52,12 @@ def log_ratios(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
     return target - raw
 
 
-def resample(docs: DataFrame, target_ids: DataFrame, share: float = 0.7, sharpness: float = 200.0, seed: int = 0) -> DataFrame:
+def resample(docs: DataFrame, target_ids: DataFrame, share: float = 0.7, seed: int = 0) -> DataFrame:
     """(doc_id, log_weight, gumbel_key, selected) for each row of (doc_id, text).
 
     ``target_ids`` has the doc_ids of good documents, of which TARGET_DOCS are learned from.
-    ``log_weight`` is the mean log ratio over the document's words and word pairs, so that long
-    texts do not win or lose by length; a text without words has 0. The key is ``sharpness``
-    times that plus Gumbel noise. The ``share`` of rows with the largest keys is selected, with
+    ``log_weight`` is the log ratio of the document's probabilities under the two models, the sum
+    over its words and word pairs; a text without words has 0. The key is that plus Gumbel noise. The ``share`` of rows with the largest keys is selected, with
     all that tie at the limit. Noise depends on seed and doc_id alone, so a repeated run
     selects the same rows.
     """
@@ -69,16 +68,16 @@ def resample(docs: DataFrame, target_ids: DataFrame, share: float = 0.7, sharpne
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            total, n = np.zeros(len(batch)), np.zeros(len(batch))
+            total = np.zeros(len(batch))
             for values, bounds in _buckets(batch.column("text")):
                 sums = np.concatenate([[0.0], np.cumsum(ratios[values])])
-                total, n = total + sums[bounds[1:]] - sums[bounds[:-1]], n + np.diff(bounds)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total / np.maximum(n, 1))], ["doc_id", "log_weight"])
+                total += sums[bounds[1:]] - sums[bounds[:-1]]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(total)], ["doc_id", "log_weight"])
 
     noise = -F.log(-F.log((F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / (1 << 52)))
     keyed = (
         docs.mapInArrow(weigh, "doc_id long, log_weight double")
-        .withColumn("gumbel_key", F.col("log_weight") * sharpness + noise)
+        .withColumn("gumbel_key", F.col("log_weight") + noise)
         .checkpoint()
     )
     n = keyed.count()

@@ -322,3 +322,14 @@ def test_resampling_prefers_the_target(spark, docs, none):
     found = resampling.resample(table, good, share=0.5).collect()
     assert {r.doc_id for r in found if r.selected} == set(range(1, 200, 2))
     assert resampling.resample(docs, good).count() == docs.count() and resampling.resample(none, good).count() == 0
+
+
+def test_resampling_weighs_by_the_ratio_of_probabilities(spark):
+    """Invented texts of 3 to 300 words."""
+    rng = random.Random(6)
+    rows = [(k, made_up(rng, n)) for k, n in enumerate([3, 30, 300] * 5)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    good = table.where("doc_id < 6").select("doc_id")
+    ratios = resampling.log_ratios(table, good)
+    want = {k: sum(ratios[found.values].sum() for found in resampling._buckets(pa.array([text]))) for k, text in rows}
+    assert {r.doc_id: r.log_weight for r in resampling.resample(table, good).collect()} == pytest.approx(want)
