@@ -3,12 +3,13 @@ columns by which its result can be compared with any other implementation."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, fingerprints, language_id, language_model, line_dedup, near_duplicates, packing, personal_data, resampling, token_files
+from strata.llm import centroids, decontamination, exact_dedup, fingerprints, language_id, language_model, line_dedup, near_duplicates, packing, personal_data, resampling, token_files
 from strata.session import read_table, scratch_dir
 
 
@@ -98,3 +99,21 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Pieces of all documents in sequences of 2048 tokens or a smaller power of two."""
     pieces = packing.pack(read_table(spark, tables, "documents"), default_tokenizer(), longest=2048, end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def equal_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents are equal but for the case of A-Z, and which one of each group stays."""
+    # As a pattern, the table may be one file or a folder; a stream takes a plain path for a folder.
+    folder, source = scratch_dir(spark, "equal-documents"), f"{tables.rstrip('/')}/{{documents.parquet}}"
+    seen = exact_dedup.follow_documents(spark, source, f"{folder}/checkpoint", f"{folder}/groups")
+    return exact_dedup.equal_documents(spark.read.parquet(source), seen).withColumnRenamed("digest", "text_sha256")
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of each vector, how far it is from the centroid, and a digest of that centroid."""
+    assigned, centres = centroids.cluster_vectors(read_table(spark, tables, "embeddings"))
+    digests = [(k, hashlib.sha256(",".join(map(str, centre)).encode()).hexdigest()) for k, centre in enumerate(centres.tolist())]
+    known = spark.createDataFrame(digests, "cluster int, centroid_sha256 string")
+    return centroids.with_inertia(assigned).join(F.broadcast(known), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
