@@ -45,9 +45,10 @@ def run_until_caught_up(df: DataFrame, checkpoint: str, sink: Callable[[DataFram
 
     State is kept by RocksDB, so the number of keys is not bounded by memory.
     """
-    df.sparkSession.conf.set(
-        "spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
+    conf = df.sparkSession.conf
+    conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    # Each partition has its own store; space set aside in advance would outweigh small ones.
+    conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     q = (
         df.writeStream.outputMode(mode)
         .foreachBatch(sink)
