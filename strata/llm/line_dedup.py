@@ -78,11 +78,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _summaries(sets: Hashes) -> list[np.ndarray]:
-    """For each set that is not empty: two sums that name it, and 128 bits of which each word sets one."""
+    """For each set that is not empty: two sums that name it, and 128 bits of which each word turns one over.
+
+    Words that two sets share turn the same bits over, so only the others make the bits differ,
+    however large the sets are.
+    """
     starts = sets.bounds[:-1]
     bits = np.uint64(1) << (sets.values >> np.uint64(58))
     upper = (sets.values >> np.uint64(57) & np.uint64(1)).astype(bool)
-    halves = [np.bitwise_or.reduceat(np.where(half, bits, np.uint64(0)), starts) for half in (upper, ~upper)]
+    halves = [np.bitwise_xor.reduceat(np.where(half, bits, np.uint64(0)), starts) for half in (upper, ~upper)]
     return [np.add.reduceat(sets.values, starts), np.add.reduceat(mix(sets.values), starts), *halves]
 
 
@@ -124,7 +128,7 @@ def _candidates(percent: int, every: bool):
             n, m = size[left], size[other]
             # The shared word is the first in common: what follows it in each set bounds the rest.
             room = np.minimum(n - place[left], m - place[other])
-            # Bits that only one set has are words that only it has.
+            # Each bit that differs takes at least one word that only one set has.
             apart = np.bitwise_count(bits[left] ^ bits[other]).astype(np.int64) + np.bitwise_count(more_bits[left] ^ more_bits[other])
             hit = _similar(n, m, np.minimum(room, (n + m - apart) // 2), percent)
             fresh = hit if every else hit & (found[left] == 0)
