@@ -92,7 +92,7 @@ def _summaries(sets: Hashes) -> list[np.ndarray]:
 
 def _short(words: np.ndarray) -> np.ndarray:
     """Half of each word's hash: enough to bring lines together, as whole sets are compared later."""
-    return words.astype(np.uint32).view(np.int32)
+    return (words & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
 def _only(sets: Hashes, wanted: np.ndarray) -> Hashes:
@@ -187,9 +187,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
             prefix = np.where(100 * size >= percent * (size + 1), size - -(-percent * size // 100) + 1, 0)
             place = np.arange(len(sets.values)) - np.repeat(sets.bounds[:-1], size)
             summaries = _summaries(sets) if len(size) else [np.zeros(0, np.uint64)] * 4
-            rarest = place < np.repeat(prefix, size)
-            # A word that the corpus has once cannot bring two lines together; 0 holds its place.
-            words = np.where(_levels(sets.values, levels) > 0, _short(sets.values), np.int32(0))[rarest]
+            # A word that the corpus has once cannot bring two lines together.
+            rarest = (place < np.repeat(prefix, size)) & (_levels(sets.values, levels) > 0)
+            words = place[rarest] << 32 | _short(sets.values[rarest])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(text)),
@@ -197,12 +197,12 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                     pa.array(np.flatnonzero(wanted) - firsts[text], pa.int32()),
                     *[pa.array(x.view(np.int64)) for x in summaries],
                     pa.array(size, pa.int32()),
-                    _lists(words, prefix),
+                    _lists(words, np.bincount(np.repeat(np.arange(len(size)), size)[rarest], minlength=len(size))),
                 ],
                 ["doc_id", "text_key", "line", "a", "b", "bits", "more_bits", "size", "rarest"],
             )
 
-    schema = "doc_id long, text_key int, line int, a long, b long, bits long, more_bits long, size int, rarest array<int>"
+    schema = "doc_id long, text_key int, line int, a long, b long, bits long, more_bits long, size int, rarest array<long>"
     folder = scratch_dir(spark, "lines")
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -218,7 +218,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     classes = stored(classes, "classes")
 
     def words_of(classes: DataFrame, *more: str) -> DataFrame:
-        return classes.select("first.*", "size", "bits", "more_bits", *more, F.posexplode("rarest").alias("place", "word")).where("word != 0")
+        """A row for each of the rarest words, which are stored with their place in the upper half."""
+        each = classes.select("first.*", "size", "bits", "more_bits", *more, F.explode("rarest").alias("word"))
+        return each.withColumns({"place": F.shiftright("word", 32).cast("int"), "word": F.col("word").bitwiseAND(0xFFFFFFFF)})
 
     def met(words: DataFrame) -> DataFrame:
         """The rows of each word together, the line that stands first before the others."""
@@ -275,12 +277,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
             for batch in batches:
                 sizes, rarest = np.floor(np.log(batch.column("size").to_numpy()) / step).astype(np.int64), batch.column("rarest")
                 words, owner = rarest.flatten().to_numpy(), np.repeat(np.arange(len(batch)), rarest.value_lengths().to_numpy())
-                keep = np.zeros(len(batch), bool)
-                wanted = table[(words + sizes[owner] * 40503) % ASKED] & (words != 0)
-                keep[owner[wanted]] = True
-                words = np.where(wanted, words, np.int32(0))[keep[owner]]
-                batch = batch.filter(pa.array(keep))
-                yield batch.set_column(batch.schema.get_field_index("rarest"), "rarest", _lists(words, batch.column("rarest").value_lengths().to_numpy()))
+                wanted = table[((words & 0xFFFFFFFF) + sizes[owner] * 40503) % ASKED]
+                counts = np.bincount(owner[wanted], minlength=len(batch))
+                batch = batch.set_column(batch.schema.get_field_index("rarest"), "rarest", _lists(words[wanted], counts))
+                yield batch.filter(pa.array(counts > 0))
 
         chosen = classes.select("first", "size", "bits", "more_bits", "rarest")
         chosen = chosen.mapInArrow(alike, chosen.schema).join(undecided, "first", "left").withColumn("open", F.col("open").isNotNull())
