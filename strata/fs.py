@@ -70,6 +70,13 @@ def fingerprint(path: str) -> tuple[str, int]:
     return md5_of(path), int(info.mtime_ns // 1000)
 
 
+def copy(source: str, target: str) -> None:
+    """Copy ``source`` to ``target``, in whatever file systems they lie."""
+    (source_fs, src), (target_fs, dst) = resolve(source), resolve(target)
+    target_fs.create_dir(dst.rsplit("/", 1)[0], recursive=True)
+    pafs.copy_files(src, dst, source_filesystem=source_fs, destination_filesystem=target_fs)
+
+
 def move(source: str, target: str) -> tuple[str, int]:
     """Copy ``source`` to ``target`` then delete the source.
 

@@ -4,12 +4,14 @@ of each line, upsert the processed table and archive the files.
 A run is named by ``run_id`` and keeps its intermediate results under
 ``<state>/run=<run_id>/``:
 
-* ``manifest`` - the one listing of the landing zone the whole run works from,
+* ``manifest`` - the files that the run claims, from its one listing of the landing zone,
 * ``bronze``   - the typed rows, materialised once (both the quarantine and the dedup read it),
 * ``lineage``  - per-split row offsets and per-file lineage,
 * ``merged``   - the new state of every month the run touches, staged before publishing,
 * ``moves``    - the archive's move log.
 
+The ledger keeps a row for every file that a run claimed: what it did with it and where it is now.
+
 Rejects go to the error table's ``batch_id=<run_id>`` partition and the processed table is
 partitioned by ``order_month``; both are published with dynamic partition overwrite, so a
 restarted run replaces its own output instead of adding to it. A restart reuses a finished
@@ -54,6 +56,7 @@ class SalesPaths:
     landing_prefix: str = "erp-data/supply_sales/raw-data/"
     archive_prefix: str = "erp-data/supply_sales/archive/"
     changes: str | None = None
+    ledger: str | None = None
 
     @property
     def landing(self) -> str:
@@ -101,14 +104,17 @@ def write_once(df: DataFrame, path: str, **partition) -> DataFrame:
 
 
 def list_landing(spark: SparkSession, paths: SalesPaths, run_dir: str, spec: landing.LandingSpec) -> DataFrame:
-    """The run's manifest: every file under the landing root, with a load flag and, for
-    loaded files, the content key. Listed once per run and reused on restart."""
+    """The run's claim: every file under the landing root, from one listing that is reused on restart.
+
+    Files that match the pattern are to be loaded and have a content key. What lands later is not
+    in the claim, so this run neither loads nor archives it.
+    """
     path = f"{run_dir}/manifest"
     if not fs.is_committed(path):
-        readable = landing.list_files(spark, paths.landing, None)
-        unread = landing.list_unread_files(spark, paths.landing, readable).withColumn("loaded", F.lit(False))
-        listed = readable.withColumn("loaded", landing.matches(F.col("file_name"), spec.pattern)).unionByName(unread)
-        keyed = landing.content_keys(listed.where("loaded"))
+        # Stored before it is used: the files with content keys and the others must come from one listing.
+        listed = write_once(landing.list_files(spark, paths.landing), f"{run_dir}/listing")
+        listed = listed.withColumn("loaded", landing.matches(F.col("file_name"), spec.pattern))
+        keyed = landing.content_keys(landing.with_visible_copies(listed.where("loaded"), f"{run_dir}/visible"))
         rest = listed.where(~F.col("loaded")).withColumn("file_content_key", F.lit(None).cast("string"))
         keyed.unionByName(rest).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -118,13 +124,16 @@ def load_bronze(
     spark: SparkSession, root: str, manifest: DataFrame, run_dir: str, spec: landing.LandingSpec = landing.SALES_FIELDS
 ) -> DataFrame:
     """Typed rows of the manifest's loaded files with lineage; drops no row."""
-    return bronze_from_raw(landing.scan_raw(spark, root, spec), manifest, run_dir, spec)
+    raw = landing.scan_raw(spark, root, spec)
+    if root != f"{run_dir}/visible" and fs.exists(f"{run_dir}/visible"):
+        raw = raw.unionByName(landing.scan_raw(spark, f"{run_dir}/visible", replace(spec, pattern=None)))
+    return bronze_from_raw(raw, manifest, run_dir, spec)
 
 
 def bronze_from_raw(raw: DataFrame, manifest: DataFrame, run_dir: str, spec: landing.LandingSpec) -> DataFrame:
     """Materialises typed rows once, then attaches row numbers and file lineage."""
     staged = write_once(landing.typed(raw, spec), f"{run_dir}/bronze")
-    loaded = manifest.where("loaded").select("_path", "file_name", "stg_modified_ts", "file_content_key")
+    loaded = manifest.where("loaded").select("read_path", "file_name", "stg_modified_ts", "file_content_key")
     lineage = write_once(landing.split_lineage(staged, loaded), f"{run_dir}/lineage")
     return landing.with_lineage(staged, lineage, spec)
 
@@ -185,9 +194,8 @@ def stage_merge(
         target = read_processed(spark, paths.processed, schema).where(F.col("order_month").isin(months))
         merged = merge.merge_upsert(target, source, spec, ts_literal(run_ts))
         merged = merged.withColumn("order_month", month_start("order_date"))
-        # A month is written by a few tasks, not by all of them.
-        spread = merged.repartition("order_month", F.pmod(F.xxhash64("sales_order_number"), F.lit(8)))
-        spread.write.mode("overwrite").partitionBy("order_month").parquet(staged_path)
+        # A month is written by as many tasks as its size asks for.
+        merged.hint("rebalance", F.col("order_month")).write.mode("overwrite").partitionBy("order_month").parquet(staged_path)
     staged = spark.read.schema(T.StructType(schema.fields[:-1] + [T.StructField("_change", T.StringType()), schema.fields[-1]])).parquet(staged_path)
     months = [r[0] for r in staged.select("order_month").distinct().collect()]
     return staged, months
@@ -225,6 +233,28 @@ def archive_landing(
     )
 
 
+def write_ledger(spark: SparkSession, manifest: DataFrame, moves: DataFrame, paths: SalesPaths, run_id: str, run_dir: str, run_ts) -> None:
+    """Stores what became of each file of one run; a rerun replaces its own rows.
+
+    ``outcome`` is 'loaded' or, for names that the pattern leaves out, 'skipped'.
+    """
+    rows = spark.read.parquet(f"{run_dir}/lineage").groupBy("file_name").agg(F.sum("_rows").alias("bronze_rows"))
+    errors = read_errors(spark, f"{paths.errors}/batch_id={run_id}") if fs.exists(f"{paths.errors}/batch_id={run_id}") else None
+    rejected = errors.groupBy("file_name").agg(F.count(F.lit(1)).alias("rejected")) if errors else rows.select("file_name", F.lit(0).alias("rejected"))
+    key = F.concat(F.lit(paths.landing_prefix), F.col("file_name"))
+    ledger = manifest.join(rows, "file_name", "left").join(rejected, "file_name", "left").withColumn("source_key", key)
+    ledger = ledger.join(moves.select("source_key", "target_key"), "source_key", "left").select(
+        F.col("source_key").alias("object_key"),
+        F.col("stg_modified_ts").alias("arrived_at"),
+        ts_literal(run_ts).alias("run_ts"),
+        F.when(F.col("loaded"), "loaded").otherwise("skipped").alias("outcome"),
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("bronze_rows", "rejected")),
+        F.col("target_key").alias("archive_key"),
+        F.lit(run_id).alias("batch_id"),
+    )
+    ledger.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(paths.ledger)
+
+
 def run_sales_elt(
     spark: SparkSession,
     paths: SalesPaths,
@@ -247,6 +277,8 @@ def run_sales_elt(
     result = process_bronze(spark, paths, run_id, run_dir, run_ts, bronze, merge_spec)
     if archive_files:
         result.moves = archive_landing(spark, manifest, paths, run_dir, run_ts)
+        if paths.ledger:
+            write_ledger(spark, manifest, result.moves, paths, run_id, run_dir, run_ts)
     return result
 
 

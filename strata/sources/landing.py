@@ -116,67 +116,75 @@ def matches(rel: Column, pattern: str | None) -> Column:
     return rel.rlike(f"^(?:{pattern})$")
 
 
+def plain_path(uri: Column) -> Column:
+    """A path as Spark reports it, decoded and without scheme and host."""
+    return F.regexp_replace(decoded_path(uri), r"^[a-z][a-z0-9+.-]*:(//[^/]*)?", "")
+
+
 def list_files(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
-    """Manifest of the files under ``root``: one row per file, content never read.
+    """Every file under ``root`` whose relative path matches ``pattern``, from one listing.
 
-    Columns: ``_path`` (URI as Spark reports it), ``file_name`` (decoded, relative),
-    ``size_bytes``, ``stg_modified_ts``.
+    Columns: ``_path``, ``file_name`` (relative), ``size_bytes``, ``stg_modified_ts`` and
+    ``read_path``, by which the file's rows are recognised. Names that Spark's readers pass over
+    are listed like any other.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(root)
-        .select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("stg_modified_ts"),
-        )
-    )
-    listing = listing.withColumn("file_name", relative_name(decoded_path(F.col("_path")), root))
-    return listing.where(matches(F.col("file_name"), pattern)).select(
-        "_path", "file_name", "size_bytes", "stg_modified_ts"
+    listed = spark.createDataFrame(fs.list_files(root), "_path string, file_name string, size_bytes bigint, modified_us bigint")
+    return listed.where(matches(F.col("file_name"), pattern)).select(
+        F.concat(F.lit(root.rstrip("/") + "/"), "file_name").alias("_path"),
+        "file_name",
+        "size_bytes",
+        F.timestamp_micros("modified_us").alias("stg_modified_ts"),
+        F.concat(F.lit(_path_marker(root)), "file_name").alias("read_path"),
     )
 
 
-def list_unread_files(spark: SparkSession, root: str, listed: DataFrame) -> DataFrame:
-    """The files under ``root`` that Spark's readers pass over, as ``list_files`` rows: empty ones
-    and those whose name, or a folder's on the way, starts with ``_`` or ``.``."""
-    schema = "_path string, file_name string, size_bytes bigint, modified_us bigint"
-    found = spark.createDataFrame(fs.list_files(root), schema)
-    return found.join(listed.select("file_name"), "file_name", "left_anti").select(
-        "_path", "file_name", "size_bytes", F.timestamp_micros("modified_us").alias("stg_modified_ts")
-    )
+def passed_over(file_name: Column) -> Column:
+    """Whether Spark's readers skip the file: its name, or a folder on the way, starts with ``_`` or ``.``."""
+    return file_name.rlike(r"(^|/)[_.]")
+
+
+def with_visible_copies(manifest: DataFrame, folder: str) -> DataFrame:
+    """``manifest`` with a copy under ``folder`` for each file that Spark's readers pass over.
+
+    The copies are made on executors; ``_path`` and ``read_path`` of those rows name them.
+    """
+    hidden = passed_over(F.col("file_name"))
+    copy = F.concat(F.sha2(F.col("file_name").cast("binary"), 256), F.lit(".csv"))
+    moved = manifest.where(hidden).withColumn("target", F.concat(F.lit(f"{folder}/"), copy))
+
+    def copy_files(batches):
+        for pdf in batches:
+            for source, target in zip(pdf["_path"], pdf["target"]):
+                fs.copy(fs_path(source), target)
+            yield pdf
+
+    from strata.session import ship_package
+
+    ship_package(manifest.sparkSession)
+    copies = moved.mapInPandas(copy_files, moved.schema).withColumns({"_path": F.col("target"), "read_path": F.concat(F.lit(_path_marker(folder)), copy)})
+    return manifest.where(~hidden).unionByName(copies.drop("target"))
 
 
 def content_keys(manifest: DataFrame) -> DataFrame:
-    """Adds ``file_content_key`` (MD5 of the file's bytes) and the file system's exact
-    ``stg_modified_ts``, both read on executors, one file at a time, in chunks.
+    """Adds ``file_content_key`` (MD5 of the file's bytes), read on executors in chunks.
 
-    Files with identical bytes get the same key; no file is loaded whole into memory. The
-    modification time replaces the listing's, which Hadoop reports in whole milliseconds.
+    Files with identical bytes get the same key. A null ``stg_modified_ts`` is filled from the
+    file system, which knows microseconds where Hadoop reports whole milliseconds.
     """
     from strata.session import ship_package
 
     ship_package(manifest.sparkSession)
 
     def hash_files(batches):
-        import pandas as pd
-
         for pdf in batches:
-            pdf = pdf.copy()
-            keys, times = [], []
-            for p in pdf["_path"]:
-                key, mtime = fs.fingerprint(fs_path(p))
-                keys.append(key)
-                times.append(mtime)
-            pdf["file_content_key"] = keys
-            pdf["stg_modified_ts"] = pd.to_datetime(pd.Series(times, index=pdf.index, dtype="int64"), unit="us", utc=True)
-            yield pdf
+            found = [fs.fingerprint(fs_path(p)) for p in pdf["_path"]]
+            yield pdf.assign(file_content_key=[key for key, _ in found], _modified=[time for _, time in found])
 
-    schema = T.StructType(manifest.schema.fields + [T.StructField("file_content_key", T.StringType())])
+    schema = T.StructType([*manifest.schema.fields, T.StructField("file_content_key", T.StringType()), T.StructField("_modified", T.LongType())])
     # Spread files over tasks: hashing is I/O bound and files are independent.
     n = max(1, manifest.sparkSession.sparkContext.defaultParallelism)
-    return manifest.repartition(n, "_path").mapInPandas(hash_files, schema)
+    keyed = manifest.repartition(n, "_path").mapInPandas(hash_files, schema)
+    return keyed.withColumn("stg_modified_ts", F.coalesce("stg_modified_ts", F.timestamp_micros("_modified"))).drop("_modified")
 
 
 def fs_path(uri: str) -> str:
@@ -192,7 +200,7 @@ def fs_path(uri: str) -> str:
 
 
 def scan_raw(spark: SparkSession, root: str, spec: LandingSpec) -> DataFrame:
-    """Positional text fields plus the split coordinates needed for row numbering.
+    """Positional text fields of the matching files, plus the split coordinates needed for row numbering.
 
     The result must be materialised once before row numbers are derived from it.
     """
@@ -218,7 +226,7 @@ def typed(raw: DataFrame, spec: LandingSpec) -> DataFrame:
 def split_lineage(staged: DataFrame, manifest: DataFrame) -> DataFrame:
     """One row per (file, split): the split's row offset in its file, plus file lineage.
 
-    ``manifest`` carries ``_path``, ``file_name``, ``stg_modified_ts`` and
+    ``manifest`` carries ``read_path``, ``file_name``, ``stg_modified_ts`` and
     ``file_content_key`` per listed file.
     """
     blocks = staged.groupBy("_path", "_block").agg(
@@ -226,8 +234,8 @@ def split_lineage(staged: DataFrame, manifest: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(w), F.lit(0)))
-    return blocks.join(manifest, "_path", "inner").select(
-        "_path", "_block", "_offset", "_first_rid", "file_name", "stg_modified_ts", "file_content_key"
+    return blocks.withColumn("read_path", plain_path(F.col("_path"))).join(manifest, "read_path", "inner").select(
+        "_path", "_block", "_offset", "_first_rid", "_rows", "file_name", "stg_modified_ts", "file_content_key"
     )
 
 

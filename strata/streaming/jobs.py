@@ -14,7 +14,9 @@ batch.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,7 +158,12 @@ def stream_sales_elt(
     spark: SparkSession, paths: sales.SalesPaths, checkpoint: str, files_per_batch: int = 1,
     spec: landing.LandingSpec = landing.SALES_FIELDS, clock: Callable[[], dt.datetime] | None = None,
 ) -> DataFrame:
-    """Each newly landed file is quarantined, deduplicated and merged as its own run."""
+    """Each newly landed file is quarantined, deduplicated and merged as its own run.
+
+    What lies in the landing zone when the stream starts is read by the time it has caught up, so
+    exactly those files, with the ones that no load reads, go to the archive then. Later ones wait
+    for the next call. Matching files that the stream's reader passes over are merged last, together.
+    """
     clock = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     opts = dict(landing.CSV_OPTIONS)
     opts.update(spec.csv_options)
@@ -176,7 +183,7 @@ def stream_sales_elt(
         run_id = f"stream-{batch_id:08d}"
         run_dir = f"{paths.state.rstrip('/')}/run={run_id}"
         files = batch.select("_path").distinct().select(
-            "_path", rel_of(F.col("_path")).alias("file_name"), F.lit(None).cast("bigint").alias("size_bytes"),
+            "_path", rel_of(F.col("_path")).alias("file_name"), landing.plain_path(F.col("_path")).alias("read_path"), F.lit(None).cast("bigint").alias("size_bytes"),
             F.lit(None).cast("timestamp").alias("stg_modified_ts"),
         )
         manifest = sales.write_once(landing.content_keys(files).withColumn("loaded", F.lit(True)), f"{run_dir}/manifest")
@@ -184,7 +191,17 @@ def stream_sales_elt(
         bronze = sales.bronze_from_raw(raw, manifest, run_dir, spec)
         sales.process_bronze(spark, paths, run_id, run_dir, clock(), bronze)
 
+    claim = f"files-{uuid.uuid4().hex[:12]}"
+    claim_dir = f"{paths.state.rstrip('/')}/run={claim}"
+    listed = sales.write_once(landing.list_files(spark, paths.landing), f"{claim_dir}/listing")
     run_until_caught_up(stream, checkpoint, process)
+    hidden = listed.where(landing.passed_over(F.col("file_name")) & landing.matches(F.col("file_name"), spec.pattern))
+    if not hidden.isEmpty():
+        shown = landing.with_visible_copies(landing.content_keys(hidden), f"{claim_dir}/visible").withColumn("loaded", F.lit(True))
+        manifest = sales.write_once(shown, f"{claim_dir}/manifest")
+        bronze = sales.load_bronze(spark, f"{claim_dir}/visible", manifest, claim_dir, replace(spec, pattern=None))
+        sales.process_bronze(spark, paths, claim, claim_dir, clock(), bronze)
+    sales.archive_landing(spark, listed, paths, claim_dir, clock())
     return sales.read_processed(spark, paths.processed, sales.processed_schema(_bronze_schema(spark, paths))).select(
         *sales.merge.SALES_MERGE.columns
     )

@@ -22,9 +22,7 @@ def test_every_landed_object_is_listed(spark, workdir):
     for name, text in (("a.csv", "x\n1\n"), ("empty.csv", ""), ("_uploads/part.csv", "x\n1\n")):
         with open(f"{workdir}/{name}", "w") as file:
             file.write(text)
-    read = landing.list_files(spark, workdir)
-    unread = landing.list_unread_files(spark, workdir, read)
-    assert {r.file_name for r in read.collect()} | {r.file_name for r in unread.collect()} == {"a.csv", "empty.csv", "_uploads/part.csv"}
+    assert {r.file_name for r in landing.list_files(spark, workdir).collect()} == {"a.csv", "empty.csv", "_uploads/part.csv"}
 
 
 def test_error_table_without_rejects_is_empty(spark, workdir):

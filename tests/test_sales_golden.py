@@ -2,9 +2,11 @@
 
 import datetime as dt
 import os
+from dataclasses import replace
 from decimal import Decimal
 
 from strata.plans import sales
+from strata.streaming import jobs
 
 HEADER = "order_no,line_no,order_date,customer,email,item,qty,unit_price,tax,status\n"
 FILE_A = HEADER + """SO1,1,2024-01-05,Ann,ann@example.com,Bike,1,100.00,8.00,NEW
@@ -104,3 +106,52 @@ def test_row_numbers_do_not_depend_on_split_size(spark, workdir):
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert results[0] == results[1]
     assert results[0][0][1] >= 1 and {n for _, n in results[0]} == set(range(1, 20001))
+
+
+def test_file_that_lands_during_a_run_waits_for_the_next(spark, workdir):
+    paths = replace(_paths(workdir), ledger=f"{workdir}/ledger")
+    _land(paths.store, "supply_sales_a.csv", FILE_A, dt.datetime(2024, 3, 1))
+    _land(paths.store, "notes.txt", "not a feed\n", dt.datetime(2024, 3, 1))
+    sales.list_landing(spark, paths, f"{paths.state}/run=r1", sales.landing.SALES_FIELDS)
+    _land(paths.store, "supply_sales_b.csv", FILE_B, dt.datetime(2024, 3, 2))
+    _land(paths.store, "late.txt", "", dt.datetime(2024, 3, 2))
+    first = sales.run_sales_elt(spark, paths, "r1", "2024-03-03 00:00:00")
+    assert first.bronze.count() == 10 and first.moves.count() == 2
+    assert sorted(os.listdir(paths.landing)) == ["late.txt", "supply_sales_b.csv"]
+    sales.run_sales_elt(spark, paths, "r2", "2024-04-03 00:00:00")
+    assert os.listdir(paths.landing) == []
+    ledger = {r.object_key.rsplit("/", 1)[1]: r for r in spark.read.parquet(paths.ledger).collect()}
+    assert {k: (r.batch_id, r.outcome, r.bronze_rows, r.rejected) for k, r in ledger.items()} == {
+        "supply_sales_a.csv": ("r1", "loaded", 10, 4), "notes.txt": ("r1", "skipped", 0, 0),
+        "supply_sales_b.csv": ("r2", "loaded", 2, 1), "late.txt": ("r2", "skipped", 0, 0),
+    }
+    assert ledger["late.txt"].archive_key == "erp-data/supply_sales/archive/20240403_000000/late.txt"
+
+
+HIDDEN = ["_x/supply_sales_b.csv", ".supply_sales_c.csv"]
+
+
+def test_matching_files_under_hidden_names_are_loaded(spark, workdir):
+    paths = _paths(workdir)
+    for name, text in zip(["supply_sales_a.csv", *HIDDEN], (FILE_A, FILE_B, FILE_C)):
+        _land(paths.store, name, text, dt.datetime(2024, 3, 1))
+    run = sales.run_sales_elt(spark, paths, "r1", "2024-03-03 00:00:00")
+    rows = run.bronze.groupBy("file_name", "stg_modified_ts").count().collect()
+    assert {(r.file_name, r["count"]) for r in rows} == {("supply_sales_a.csv", 10), (HIDDEN[0], 2), (HIDDEN[1], 3)}
+    assert {r.stg_modified_ts for r in rows} == {dt.datetime(2024, 3, 1)}
+    assert {r.file_name for r in run.bronze.where("file_row_number = 1").collect()} == {"supply_sales_a.csv", *HIDDEN}
+    assert run.moves.count() == 3
+
+
+def test_stream_archives_what_it_has_read(spark, workdir):
+    paths = _paths(workdir)
+    _land(paths.store, "supply_sales_a.csv", FILE_A, dt.datetime(2024, 3, 1))
+    _land(paths.store, HIDDEN[0], FILE_B, dt.datetime(2024, 3, 2))
+    _land(paths.store, "notes.txt", "not a feed\n", dt.datetime(2024, 3, 2))
+    rows = jobs.stream_sales_elt(spark, paths, f"{workdir}/checkpoint").collect()
+    assert [r.quantity for r in rows if r.sales_order_number == "SO1"] == [Decimal(5)]
+    assert [files for _, _, files in os.walk(paths.landing) if files] == []
+    _land(paths.store, "supply_sales_c.csv", FILE_C, dt.datetime(2024, 3, 5))
+    rows = jobs.stream_sales_elt(spark, paths, f"{workdir}/checkpoint").collect()
+    assert [r.quantity for r in rows if r.sales_order_number == "SO1"] == [Decimal(7)]
+    assert [files for _, _, files in os.walk(paths.landing) if files] == []
