@@ -45,6 +45,13 @@ def list_files(root: str) -> list[tuple[str, str, int, int]]:
     ]
 
 
+def list_folders(root: str) -> list[str]:
+    """Names of the folders right under ``root``; none if it does not exist."""
+    fs, base = resolve(root.rstrip("/"))
+    found = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    return [info.base_name for info in found if info.type == pafs.FileType.Directory]
+
+
 def is_committed(folder: str) -> bool:
     """True when a Spark write into ``folder`` finished (its ``_SUCCESS`` marker exists)."""
     return exists(f"{folder.rstrip('/')}/_SUCCESS")

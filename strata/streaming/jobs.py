@@ -5,23 +5,22 @@ committed, and writes through ``foreachBatch`` into a folder partitioned by micr
 with dynamic partition overwrite: a batch that is run again after a failure replaces its
 own output instead of adding to it (exactly-once on top of the checkpoint).
 
-Current-state tables (orders, tickets) keep each key's winning version in the streaming
-state store (a ``max_by`` aggregate in update mode); each batch emits only the keys it
-changed, and the table is the latest emission per key. Nothing re-reads the whole table per
-batch.
+Current-state tables (orders, tickets) are stored in buckets by key and are current after every
+batch; a batch reads and rewrites only the buckets it touches.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata import fs
 from strata.plans import sales, silver
 from strata.plans.silver import latest_per_key
 from strata.sources import keyvalue, landing
@@ -71,53 +70,76 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.load(path)
 
 
-def winners_by_key(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the greatest version by ``order`` seen so far (held in the state store)."""
-    value_cols = [c for c in stream.columns if c not in keys]
-    # Same ranking as the batch tables: the order columns, then the remaining columns
-    # (a NULL ranks below any value).
-    rest = [c for c in value_cols if c not in order and stream.schema[c].dataType.typeName() != "map"]
-    ordering = F.struct(*[F.col(o) for o in order], *[F.col(c) for c in rest])
-    agg = stream.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), ordering).alias("_row"))
-    return agg.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
+@dataclass(frozen=True)
+class CurrentTable:
+    """A stored table with the current version of every key, in folders by hash of the key.
 
+    A batch rewrites only the buckets that its keys fall in. The merged buckets are stored under
+    ``staging`` first and then put in place; a batch that comes again after a stop puts the same
+    ones in place again. Take as many ``buckets`` as keep one at a size that a few tasks rewrite
+    quickly; their number is fixed once the table exists.
+    """
 
-def current_table(changes: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The latest emitted version per key (the state store's current winner)."""
-    return latest_per_key(changes, keys, ["batch_id"]).select(*columns)
+    path: str
+    staging: str
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    buckets: int = 16
+
+    def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """The rows as they are now."""
+        stored = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
+        return spark.read.schema(stored).parquet(self.path) if fs.exists(self.path) else spark.createDataFrame([], stored)
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Takes over each version that is greater, by ``order``, than the stored one of its key."""
+        spark, staged = batch.sparkSession, f"{self.staging}/batch-{batch_id:08d}"
+        if not fs.is_committed(staged):
+            bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+            new = latest_per_key(batch, self.keys, self.order).withColumn("bucket", bucket)
+            # One value a bucket at most.
+            touched = [row[0] for row in batch.select(bucket).distinct().collect()]
+            stored = self.read(spark, batch.schema).where(F.col("bucket").isin(touched))
+            merged = latest_per_key(stored.unionByName(new), self.keys, self.order)
+            merged.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(staged)
+        rows = spark.read.schema(self.read(spark, batch.schema).schema).parquet(staged)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path)
 
 
 # ---------------------------------------------------------------- orders
 
 
 def stream_current_orders(
-    spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, changes: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, table: str, files_per_batch: int = 1
 ) -> DataFrame:
-    """Upserts each arriving extract into the current state of every order."""
+    """Upserts each arriving extract into the table of current orders at ``table``."""
     cleaned = silver.clean_orders(file_stream(spark, source, schema, files_per_batch)).where(F.col("order_id").isNotNull())
-    columns = cleaned.columns
-    winners = winners_by_key(cleaned, ["order_id"], ["updated_at", "extract_date", "status"])
-    run_until_caught_up(winners, checkpoint, _batch_sink(changes), mode="update")
-    return current_table(spark.read.parquet(changes), ["order_id"], columns)
+    current = CurrentTable(table, f"{checkpoint}-staging", ("order_id",), ("updated_at", "extract_date", "status"))
+    run_until_caught_up(cleaned, checkpoint, current.upsert)
+    return current.read(spark, cleaned.schema).drop("bucket")
 
 
 # ---------------------------------------------------------------- tickets
 
 
 def stream_current_tickets(
-    spark: SparkSession, source: str, checkpoint: str, changes: str, quarantine: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, checkpoint: str, table: str, quarantine: str, files_per_batch: int = 1
 ) -> DataFrame:
     """Each export line updates its ticket's status unless a later version is already stored."""
     schema = T.StructType(
         [T.StructField("export_file", T.StringType()), T.StructField("exported_at", T.TimestampType()),
          T.StructField("item", T.StringType())]
     )
-    rows, bad = keyvalue.ingest(file_stream(spark, source, schema, files_per_batch), keyvalue.SUPPORT_TICKETS)
-    run_until_caught_up(bad, f"{checkpoint}/quarantine", _batch_sink(quarantine))
-    slim = rows.select("ticket_id", "status", "updated_at", F.col("exported_at").alias("last_exported_at"), "export_file")
-    winners = winners_by_key(slim, ["ticket_id"], ["updated_at", "last_exported_at", "export_file"])
-    run_until_caught_up(winners, f"{checkpoint}/tickets", _batch_sink(changes), mode="update")
-    return current_table(spark.read.parquet(changes), ["ticket_id"], ["ticket_id", "status", "updated_at", "last_exported_at"])
+    current = CurrentTable(table, f"{checkpoint}-staging", ("ticket_id",), ("updated_at", "last_exported_at", "export_file"))
+    kept = T.StructType.fromDDL("ticket_id string, status string, updated_at timestamp, last_exported_at timestamp, export_file string")
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        rows, bad = keyvalue.ingest(batch, keyvalue.SUPPORT_TICKETS)
+        _batch_sink(quarantine)(bad, batch_id)
+        current.upsert(rows.withColumnRenamed("exported_at", "last_exported_at").select(*kept.names), batch_id)
+
+    run_until_caught_up(file_stream(spark, source, schema, files_per_batch), checkpoint, take)
+    return current.read(spark, kept).drop("bucket", "export_file")
 
 
 # ---------------------------------------------------------------- campaign touches
