@@ -81,19 +81,29 @@ def run(spark: SparkSession, tables_root: str, lake: Lake) -> DataFrame:
         "silver_campaign_touches", "campaign_touches", silver.campaign_touches(silver.bronze_touches(spark, tables_root)[0])
     )
 
+    counts += publish_gold(lake, gold.purchase_behavior(users, orders), users, orders, lines, products, tickets, touches)
+    return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
+
+
+def publish_gold(
+    lake: Lake, behavior: DataFrame, users: DataFrame, orders: DataFrame, lines: DataFrame, products: DataFrame, tickets: DataFrame, touches: DataFrame
+) -> list[tuple[str, str, int]]:
+    """Every gold table from the silver ones; returns ('gold', name, rows) for each."""
+    counts = []
+
     def put_gold(name: str, df: DataFrame, partition_by=()) -> DataFrame:
         out = publish_gold_logged(lake, name, df, partition_by)
         counts.append(("gold", name, out.count()))
         return out
 
-    behavior = put_gold("purchase_behavior", gold.purchase_behavior(users, orders))
+    behavior = put_gold("purchase_behavior", behavior)
     put_gold("rfm_scores", gold.rfm_scores(behavior))
     put_gold("churn_features", gold.churn_features(users, orders))
     put_gold("churn_prediction", gold.churn_prediction(users, orders))
     put_gold("omni_channel_engagement", gold.omni_channel_engagement(users, orders, tickets, touches))
     put_gold("fraud_detection", gold.fraud_detection(users, orders))
     put_gold("pricing_trends", gold.pricing_trends(lines, orders, products), ["month"])
-    return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
+    return counts
 
 
 def customer_analytics_run(spark: SparkSession, tables_root: str) -> DataFrame:

@@ -89,6 +89,38 @@ def purchase_behavior(users: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def order_day_shares(orders: DataFrame, sign: int = 1) -> DataFrame:
+    """What orders add to their buyer's days: (user_id, order_date, order_count, priced, spend).
+
+    With ``sign`` -1 the rows take that back, so a changed order is its old share taken back and its
+    new one added.
+    """
+    buying = orders.where("user_id IS NOT NULL AND coalesce(status != 'cancelled', true)")
+    priced = F.col("total_amount").isNotNull().cast("bigint")
+    spend = F.coalesce("total_amount", F.lit(0)).cast("decimal(22,2)")
+    return buying.select("user_id", F.to_date("order_ts").alias("order_date"), F.lit(sign).cast("bigint").alias("order_count"), (priced * sign).alias("priced"), (spend * sign).cast("decimal(22,2)").alias("spend"))
+
+
+def sum_order_days(shares: DataFrame) -> DataFrame:
+    """One row per buyer and day from any number of shares; days that come to no order go."""
+    sums = (F.sum(c).cast(shares.schema[c].dataType).alias(c) for c in ("order_count", "priced", "spend"))
+    return shares.groupBy("user_id", "order_date").agg(*sums)
+
+
+def behavior_of_days(users: DataFrame, days: DataFrame, as_of: Column) -> DataFrame:
+    """``purchase_behavior`` from the buyers' days; ``as_of`` is the latest order date of all orders."""
+    per_user = days.where("order_count > 0").groupBy("user_id").agg(
+        F.sum("order_count").alias("_orders"), F.sum("priced").alias("_priced"), F.sum("spend").alias("_spend"),
+        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"),
+    )
+    spend = F.coalesce("_spend", F.lit(0)).cast("decimal(22,2)")
+    return users.select("user_id").join(per_user, "user_id", "left").withColumn("as_of", as_of).select(
+        "user_id", F.coalesce("_orders", F.lit(0)).cast("bigint").alias("order_count"), spend.alias("total_spend"),
+        F.when(F.col("_priced") > 0, spend.cast("double") / F.col("_priced")).alias("avg_order_value"),
+        "first_order_date", "last_order_date", F.datediff("as_of", "last_order_date").cast("int").alias("days_since_last"),
+    )
+
+
 def rfm_scores(behavior: DataFrame) -> DataFrame:
     """1-5 scores on recency, frequency and spend against quintile cut points."""
     from strata.session import checkpoint_root

@@ -97,9 +97,13 @@ def products(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     return latest_per_key(good, ["product_id"], ["updated_at"]), bad
 
 
-def tickets(bronze_tickets: DataFrame) -> DataFrame:
-    """Current version per ticket (latest updated_at, then exported_at)."""
-    t = bronze_tickets.select(
+TICKET_ORDER = ("updated_at", "last_exported_at", "export_file")
+TOUCH_ORDER = ("exported_at", "export_file")
+
+
+def ticket_versions(bronze_tickets: DataFrame) -> DataFrame:
+    """Every exported version of every ticket, cleaned, with the file that it came in."""
+    return bronze_tickets.select(
         "ticket_id", "user_id", F.lower(trim_ws("email")).alias("email"), "order_id", "opened_at",
         "updated_at", "channel", "category", "status", "priority", "csat", "escalated",
         F.coalesce(F.col("tags"), F.array().cast("array<string>")).alias("tags"),
@@ -113,20 +117,28 @@ def tickets(bronze_tickets: DataFrame) -> DataFrame:
         F.col("exported_at").alias("last_exported_at"),
         "export_file",
     )
-    latest = latest_per_key(t, ["ticket_id"], ["updated_at", "last_exported_at", "export_file"])
-    return latest.drop("export_file")
 
 
-def campaign_touches(bronze_touches: DataFrame) -> DataFrame:
-    """One row per touch: the latest-exported line, plus its first export time."""
-    t = bronze_touches.select(
+def tickets(bronze_tickets: DataFrame) -> DataFrame:
+    """Current version per ticket (latest updated_at, then exported_at)."""
+    return latest_per_key(ticket_versions(bronze_tickets), ["ticket_id"], TICKET_ORDER).drop("export_file")
+
+
+def touch_lines(bronze_touches: DataFrame) -> DataFrame:
+    """Every exported line of every touch, cleaned, with its export's time and file."""
+    return bronze_touches.select(
         "touch_id", "campaign_id", "user_id", "anon_id", "channel", "event", "ts", "cost", "variant",
         F.col("props")["device"].alias("device"), F.col("props")["link"].alias("link"),
         F.col("props")["revenue"].try_cast("decimal(12,2)").alias("revenue"),
         "exported_at", "export_file",
     )
+
+
+def campaign_touches(bronze_touches: DataFrame) -> DataFrame:
+    """One row per touch: the latest-exported line, plus its first export time."""
+    t = touch_lines(bronze_touches)
     first = t.groupBy("touch_id").agg(F.min("exported_at").alias("first_exported_at"))
-    latest = latest_per_key(t, ["touch_id"], ["exported_at", "export_file"])
+    latest = latest_per_key(t, ["touch_id"], TOUCH_ORDER)
     cols = [c for c in t.columns if c not in ("touch_id", "exported_at", "export_file")]
     return latest.join(first, "touch_id").select("touch_id", *cols, "first_exported_at")
 

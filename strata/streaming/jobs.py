@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,37 +72,50 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
 
 @dataclass(frozen=True)
 class CurrentTable:
-    """A stored table with the current version of every key, in folders by hash of the key.
+    """A stored table with one row for every key, in folders by hash of the key.
 
-    A batch rewrites only the buckets that its keys fall in. The merged buckets are stored under
-    ``staging`` first and then put in place; a batch that comes again after a stop puts the same
-    ones in place again. Take as many ``buckets`` as keep one at a size that a few tasks rewrite
-    quickly; their number is fixed once the table exists.
+    Where a batch brings a key again, the greatest version by ``order`` stays, or what ``combine``
+    makes of all rows of the key. A batch rewrites only the buckets that its keys fall in. The merged
+    buckets are stored under ``staging`` first and then put in place; a batch that comes again after
+    a stop puts the same ones in place again. Take as many ``buckets`` as keep one at a size that a
+    few tasks rewrite quickly; their number is fixed once the table exists.
     """
 
     path: str
     staging: str
     keys: tuple[str, ...]
-    order: tuple[str, ...]
+    order: tuple[str, ...] = ()
     buckets: int = 16
+    combine: Callable[[DataFrame], DataFrame] | None = None
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows) if self.combine else latest_per_key(rows, self.keys, self.order)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The rows as they are now."""
         stored = T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])
-        return spark.read.schema(stored).parquet(self.path) if fs.exists(self.path) else spark.createDataFrame([], stored)
+        rows = spark.read.schema(stored).parquet(self.path) if fs.exists(self.path) else spark.createDataFrame([], stored)
+        return rows.drop("bucket")
+
+    def beside(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of the buckets that the keys of ``batch`` fall in."""
+        stored = T.StructType([*batch.schema.fields, T.StructField("bucket", T.IntegerType())])
+        if not fs.exists(self.path):
+            return batch.limit(0)
+        # One value a bucket at most.
+        touched = [row[0] for row in batch.select(self._bucket()).distinct().collect()]
+        return batch.sparkSession.read.schema(stored).parquet(self.path).where(F.col("bucket").isin(touched)).drop("bucket")
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Takes over each version that is greater, by ``order``, than the stored one of its key."""
-        spark, staged = batch.sparkSession, f"{self.staging}/batch-{batch_id:08d}"
+        """Merges the rows of ``batch`` into the table."""
+        staged = f"{self.staging}/batch-{batch_id:08d}"
         if not fs.is_committed(staged):
-            bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-            new = latest_per_key(batch, self.keys, self.order).withColumn("bucket", bucket)
-            # One value a bucket at most.
-            touched = [row[0] for row in batch.select(bucket).distinct().collect()]
-            stored = self.read(spark, batch.schema).where(F.col("bucket").isin(touched))
-            merged = latest_per_key(stored.unionByName(new), self.keys, self.order)
+            merged = self._merge(self.beside(batch).unionByName(self._merge(batch))).withColumn("bucket", self._bucket())
             merged.hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(staged)
-        rows = spark.read.schema(self.read(spark, batch.schema).schema).parquet(staged)
+        rows = batch.sparkSession.read.schema(T.StructType([*batch.schema.fields, T.StructField("bucket", T.IntegerType())])).parquet(staged)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path)
 
 
@@ -116,7 +129,7 @@ def stream_current_orders(
     cleaned = silver.clean_orders(file_stream(spark, source, schema, files_per_batch)).where(F.col("order_id").isNotNull())
     current = CurrentTable(table, f"{checkpoint}-staging", ("order_id",), ("updated_at", "extract_date", "status"))
     run_until_caught_up(cleaned, checkpoint, current.upsert)
-    return current.read(spark, cleaned.schema).drop("bucket")
+    return current.read(spark, cleaned.schema)
 
 
 # ---------------------------------------------------------------- tickets
@@ -139,7 +152,7 @@ def stream_current_tickets(
         current.upsert(rows.withColumnRenamed("exported_at", "last_exported_at").select(*kept.names), batch_id)
 
     run_until_caught_up(file_stream(spark, source, schema, files_per_batch), checkpoint, take)
-    return current.read(spark, kept).drop("bucket", "export_file")
+    return current.read(spark, kept).drop("export_file")
 
 
 # ---------------------------------------------------------------- campaign touches
@@ -237,23 +250,32 @@ def _bronze_schema(spark: SparkSession, paths: sales.SalesPaths) -> T.StructType
 # ---------------------------------------------------------------- bookmarked gold
 
 
-def bookmarked_line_totals(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, out: str) -> DataFrame:
-    """One bookmarked run: aggregates only order-line extracts not seen by earlier runs.
+def line_totals() -> dict[str, Column]:
+    """What a bookmarked run adds up for each extract of order lines."""
+    return {"units": F.sum("quantity"), "amount": F.sum(F.col("quantity") * F.col("unit_price"))}
+
+
+def order_totals() -> dict[str, Column]:
+    """The same for extracts of orders, which have no units."""
+    return {"units": F.lit(None), "amount": F.sum("total_amount")}
+
+
+def bookmarked_totals(
+    spark: SparkSession, source: str, schema: T.StructType, checkpoint: str, out: str, sums: Mapping[str, Column]
+) -> DataFrame:
+    """One bookmarked run: aggregates only extracts not seen by earlier runs.
 
     The checkpoint is the bookmark. Each run is one micro-batch over everything new, whose
-    per-extract totals (lines, units, gross amount) are stored under the batch id, so the
-    stored table shows which run aggregated which extract and no extract is counted twice.
+    per-extract totals (rows, units, amount) are stored under the batch id, so the stored table
+    shows which run aggregated which extract and no extract is counted twice.
     """
     stream = file_stream(spark, source, schema, files_per_batch=None)
 
     def totals(batch: DataFrame, batch_id: int) -> None:
         agg = batch.groupBy("extract_date").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("quantity").cast("bigint").alias("units"),
-            F.sum(F.col("quantity") * F.col("unit_price")).cast("decimal(22,2)").alias("gross_amount"),
+            F.count(F.lit(1)).alias("rows"), sums["units"].cast("bigint").alias("units"), sums["amount"].cast("decimal(22,2)").alias("amount")
         )
         _batch_sink(out)(agg, batch_id)
 
     run_until_caught_up(stream, checkpoint, totals)
-    stored = spark.read.parquet(out)
-    return stored.select(F.col("batch_id").alias("run"), "extract_date", "lines", "units", "gross_amount")
+    return spark.read.parquet(out).select(F.col("batch_id").alias("run"), "extract_date", "rows", "units", "amount")
