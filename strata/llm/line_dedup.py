@@ -311,10 +311,10 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     A text of which every line repeats becomes empty.
     """
-    gone = repeated_lines(docs, percent).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("gone"))
-    gone = gone.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "gone")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, k: ~F.array_contains("_gone", k.cast("long"))), "\n")
-    joined = docs.join(
-        gone.withColumnRenamed("gone", "_gone"), docs["doc_id"].eqNullSafe(F.col("_id")) & (F.hash(docs["text"]) == F.col("_key")), "left"
-    )
-    return joined.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)
+    gone = repeated_lines(docs, percent).groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("lines"))
+    # As one column, the rows can't have names in common with the join.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("at"), F.hash(F.col("text").cast("string")).alias("key"))
+    joined = rows.join(gone, F.col("at").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left")
+    kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda _, k: ~F.array_contains("lines", k.cast("int"))), "\n")
+    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(kept).alias("text")
+    return joined.select(*(text if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
