@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from strata.functions.casts import month_start
 from strata.operators.quantiles import exact_percentiles
 from strata.plans.silver import Silver
+from strata.session import checkpoint_root
 
 ORDER_CHANNELS = ("web", "mobile_app", "store", "marketplace", "phone")
 CAMPAIGN_CHANNELS = ("email", "sms", "push", "social", "display")
@@ -538,23 +539,28 @@ def campaign_ab_test(touches: DataFrame) -> DataFrame:
 def campaign_attribution(users: DataFrame, orders: DataFrame, touches: DataFrame, window_hours: int = 168) -> DataFrame:
     """Each buying order credited to the user's latest click in the window before it.
 
-    A range join by (user, day bucket): each order looks at the day buckets its window
-    spans, so a customer's clicks and orders spread over many tasks.
+    A user's clicks and orders stand in one order of time, in which the latest click is carried
+    forward: within a day from row to row, and between days as one row a day. No order meets more
+    than one click, and the days of a busy customer spread over many tasks.
     """
-    bo = buying_orders(orders, users).select("order_id", "user_id", "order_ts", "total_amount")
-    bo = bo.withColumn("day", F.explode(F.sequence(F.unix_date(F.to_date(F.col("order_ts") - F.expr(f"INTERVAL {window_hours} HOURS"))), F.unix_date(F.to_date("order_ts")))))
-    clicks = touches.where((F.col("event") == "click") & F.col("user_id").isNotNull()).select(
-        "user_id", "campaign_id", "touch_id", F.col("ts").alias("click_ts"), F.unix_date(F.to_date("ts")).alias("day")
-    )
-    j = bo.join(clicks, ["user_id", "day"]).where(
-        (F.col("click_ts") <= F.col("order_ts")) & (F.col("click_ts") > F.col("order_ts") - F.expr(f"INTERVAL {window_hours} HOURS"))
-    )
-    best = j.groupBy("order_id", "user_id", "order_ts", "total_amount").agg(
-        F.max_by(F.struct("campaign_id", "touch_id", "click_ts"), F.struct("click_ts", "touch_id")).alias("c")
-    )
-    return best.select(
-        "order_id", "user_id", "c.campaign_id", "c.touch_id", "c.click_ts",
-        hours_between(F.col("order_ts"), F.col("c.click_ts")).alias("hours_to_order"), "total_amount",
+    clicks = touches.where((F.col("event") == "click") & F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
+        "user_id", "ts", F.struct(F.col("ts").alias("click_ts"), "touch_id", "campaign_id").alias("click")
+    )
+    bought = buying_orders(orders, users).where(F.col("order_ts").isNotNull()).select(
+        "user_id", F.col("order_ts").alias("ts"), F.struct("order_id", "total_amount").alias("bought")
+    )
+    checkpoint_root(touches.sparkSession)
+    events = clicks.unionByName(bought, allowMissingColumns=True).withColumn("day", F.to_date("ts")).checkpoint()
+    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("user_id", "day").agg(F.max("click").alias("click"))
+    days = days.select("user_id", "day", F.max("click").over(earlier).alias("carried"))
+    # Rows of one instant count as one, so a click made at the very time of the order is seen.
+    same_day = F.max("click").over(Window.partitionBy("user_id", "day").orderBy("ts"))
+    latest = events.withColumn("same_day", same_day).where(F.col("bought").isNotNull()).join(days, ["user_id", "day"])
+    latest = latest.withColumn("click", F.coalesce("same_day", "carried"))
+    return latest.where(F.col("click.click_ts") > F.col("ts") - F.expr(f"INTERVAL {window_hours} HOURS")).select(
+        "bought.order_id", "user_id", "click.campaign_id", "click.touch_id", "click.click_ts",
+        hours_between(F.col("ts"), F.col("click.click_ts")).alias("hours_to_order"), "bought.total_amount",
     )
 
 

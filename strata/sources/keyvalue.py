@@ -62,12 +62,12 @@ SUPPORT_TICKETS = ExportSpec(
 QUARANTINE_COLUMNS = ["source", "export_file", "exported_at", "item", "reason"]
 
 
-def ingest(exports: DataFrame, spec: ExportSpec) -> tuple[DataFrame, DataFrame]:
-    """(typed rows of valid lines, quarantined lines) of one export.
+def parse(exports: DataFrame, spec: ExportSpec) -> DataFrame:
+    """Every line of an export with its typed attributes and ``reason``, which is null for a valid line.
 
     A valid line is one JSON object with an ``Item`` object holding the key attribute as an
-    ``S`` value; repeats are kept. Other lines are quarantined as ``invalid_json`` or
-    ``missing_key``. Both outputs derive from the same parsing pass.
+    ``S`` value; repeats are kept. Other lines are ``invalid_json`` or ``missing_key``, and they
+    alone keep their text in ``item``.
     """
     parsed = exports.select(
         "export_file", "exported_at", "item",
@@ -76,16 +76,32 @@ def ingest(exports: DataFrame, spec: ExportSpec) -> tuple[DataFrame, DataFrame]:
     )
     key = F.col("_item")[spec.key]["S"]
     reason = F.when(~F.col("_json") | F.col("_item").isNull(), F.lit("invalid_json")).when(key.isNull(), F.lit("missing_key"))
-    parsed = parsed.withColumn("_reason", reason)
-    rows = parsed.where(F.col("_reason").isNull()).select(
-        "export_file", "exported_at", *[value(F.col("_item"), a).alias(a.name) for a in spec.attrs]
-    )
-    bad = parsed.where(F.col("_reason").isNotNull()).select(
-        F.lit(spec.source).alias("source"), "export_file", "exported_at", "item", F.col("_reason").alias("reason")
+    return parsed.withColumn("reason", reason).select(
+        "export_file", "exported_at", *[value(F.col("_item"), a).alias(a.name) for a in spec.attrs],
+        F.when(F.col("reason").isNotNull(), F.col("item")).alias("item"), "reason",
     )
+
+
+def split(lines: DataFrame, spec: ExportSpec) -> tuple[DataFrame, DataFrame]:
+    """(typed rows of valid lines, quarantined lines) of parsed lines."""
+    rows = lines.where(F.col("reason").isNull()).select("export_file", "exported_at", *[a.name for a in spec.attrs])
+    bad = lines.where(F.col("reason").isNotNull()).select(F.lit(spec.source).alias("source"), *QUARANTINE_COLUMNS[1:])
     return rows, bad
 
 
+def ingest(exports: DataFrame, spec: ExportSpec) -> tuple[DataFrame, DataFrame]:
+    """(typed rows of valid lines, quarantined lines) of one export; each parses the export when it is used."""
+    return split(parse(exports, spec), spec)
+
+
+def ingest_once(exports: DataFrame, spec: ExportSpec, folder: str) -> tuple[DataFrame, DataFrame]:
+    """As ``ingest``, but one pass parses the export and stores valid and quarantined lines apart in ``folder``."""
+    lines = parse(exports, spec).withColumn("quarantined", F.col("reason").isNotNull())
+    lines.write.partitionBy("quarantined").parquet(folder)
+    stored = exports.sparkSession.read.schema(lines.schema).parquet(folder)
+    return split(stored.where("NOT quarantined"), spec)[0], split(stored.where("quarantined"), spec)[1]
+
+
 def touch_rows(rows: DataFrame) -> DataFrame:
     """Bronze touches in their published column order."""
     return rows.select(

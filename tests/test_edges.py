@@ -12,7 +12,7 @@ from strata.functions.keyvalue import is_json
 from strata.lake import Lake
 from strata.operators.graph import connected_components
 from strata.operators.quantiles import exact_percentiles, values_at_ranks
-from strata.plans import analytics_run, bronze, catalog, report, sales
+from strata.plans import analytics_run, bronze, catalog, gold, report, sales
 from strata.sources import landing
 from strata.streaming import jobs
 
@@ -96,3 +96,19 @@ def test_touch_counts_once_however_late_it_comes_again(spark, workdir):
         rows.coalesce(1).write.mode("append").parquet(f"{workdir}/in")
     counts = jobs.stream_touch_counts(spark, f"{workdir}/in", f"{workdir}/checkpoint", f"{workdir}/counts")
     assert [r.touches for r in counts.collect()] == [2]
+
+
+def test_attribution_carries_the_last_click_over_days(spark):
+    # Made-up clicks and orders of two users.
+    at = "2024-03-%s"
+    users = spark.createDataFrame([(1,), (2,)], "user_id long")
+    touches = spark.createDataFrame(
+        [("a", 1, at % "01 10:00:00"), ("b", 1, at % "03 09:00:00"), ("c", 1, at % "03 09:00:00"), ("d", 1, at % "03 12:00:00"), ("e", 2, None)],
+        "touch_id string, user_id long, ts string",
+    ).selectExpr("touch_id", "user_id", "CAST(ts AS timestamp) AS ts", "'click' AS event", "'k' AS campaign_id")
+    orders = spark.createDataFrame(
+        [(1, 1, at % "03 09:00:00"), (2, 1, at % "10 11:59:59"), (3, 1, at % "10 12:00:00"), (4, 1, at % "02 00:00:00"), (5, 1, at % "01 09:59:59"), (6, 2, at % "03 09:00:00")],
+        "order_id long, user_id long, order_ts string",
+    ).selectExpr("order_id", "user_id", "CAST(order_ts AS timestamp) AS order_ts", "'paid' AS status", "CAST(1 AS decimal(12,2)) AS total_amount")
+    got = {r.order_id: r.touch_id for r in gold.campaign_attribution(users, orders, touches).collect()}
+    assert got == {1: "c", 2: "d", 4: "a"}
