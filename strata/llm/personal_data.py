@@ -40,24 +40,48 @@ CONTEXT = 40
 #: Votes of a labeler.
 NO, YES, ABSTAIN = 0, 1, 2
 _MARK = "\u0001"
+#: Parts of a text whose matches are listed at once. Even, so that each block starts outside a match,
+#: and with more than CONTEXT characters in a full block.
+BLOCK = 128
+
+
+def _last(text: Column) -> Column:
+    return F.substring(text, -CONTEXT, CONTEXT)
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """array<struct<start, end, value>> of all matches, in code points from 0, end exclusive."""
-    marked = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK)
-    kind = "struct<at: int, inside: boolean, found: array<struct<start: int, end: int, value: string>>>"
-    start = F.expr(f"CAST(named_struct('at', 0, 'inside', false, 'found', array()) AS {kind})")
+    """array<struct<start, end, value, before>> of all matches, in code points from 0, end exclusive.
+
+    ``before`` is the text ahead of a match. Every second part of the marked text is a match.
+    Lists grow by copies, so the parts are taken in blocks, each from its own start: the time of a
+    text with very many matches stays in proportion to them.
+    """
+    place = "struct<at: int, before: string, starts: array<struct<at: int, before: string>>>"
+    walk = "struct<at: int, before: string, inside: boolean, found: array<struct<start: int, end: int, value: string, before: string>>>"
+
+    def begin(state: Column, block: Column) -> Column:
+        part = F.array_join(block, "")
+        here = F.struct(state["at"].alias("at"), state["before"].alias("before"))
+        return F.struct(state["at"] + F.length(part), _last(part), F.concat(state["starts"], F.array(here))).cast(place)
 
     def step(state: Column, part: Column) -> Column:
         end = state["at"] + F.length(part)
-        span = F.struct(state["at"].alias("start"), end.alias("end"), part.alias("value"))
-        return F.struct(
-            end.alias("at"),
-            (~state["inside"]).alias("inside"),
-            F.when(state["inside"], F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"),
-        ).cast(kind)
+        span = F.struct(state["at"].alias("start"), end.alias("end"), part.alias("value"), state["before"].alias("before"))
+        found = F.when(state["inside"], F.concat(state["found"], F.array(span))).otherwise(state["found"])
+        return F.struct(end, _last(F.concat(state["before"], _last(part))), ~state["inside"], found).cast(walk)
+
+    def found(block: Column) -> Column:
+        first = F.struct(block["start"]["at"], block["start"]["before"], F.lit(False), F.array()).cast(walk)
+        return F.aggregate(block["parts"], first, step, lambda state: state["found"])
 
-    return F.aggregate(marked, start, step, lambda state: state["found"])
+    def listed(parts: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.size(parts) - 1, F.lit(BLOCK)), lambda at: F.slice(parts, at + 1, BLOCK))
+        starts = F.aggregate(blocks, F.struct(F.lit(0), F.lit(""), F.array()).cast(place), begin, lambda state: state["starts"])
+        return F.flatten(F.transform(F.arrays_zip(starts.alias("start"), blocks.alias("parts")), found))
+
+    # As an element of a list, the marked text is computed once for all blocks.
+    marked = F.split(F.regexp_replace(text, pattern, f"{_MARK}$0{_MARK}"), _MARK)
+    return F.transform(F.array(marked), listed)[0]
 
 
 def _digits(value: Column) -> Column:
@@ -106,12 +130,11 @@ def _votes(kind: str, span: Column, before: Column, is_base: bool) -> list[Colum
     return [form, known, context]
 
 
-def _judged(kind: str, spans: Column, text: Column, is_base: bool) -> Column:
+def _judged(kind: str, spans: Column, is_base: bool) -> Column:
     """The spans with votes and with the classifier's features, each of a few values."""
 
     def judge(span: Column) -> Column:
-        before = F.substring(text, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
-        value = span["value"]
+        before, value = span["before"], span["value"]
         features = [
             F.lit(kind),
             F.least(F.length(_digits(value)), F.lit(20)).cast("string"),
@@ -184,10 +207,10 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     rows = docs.select("doc_id", text.alias("text")).select("doc_id", "text", *[spans.alias(k) for k, spans in base_spans(F.col("text")).items()])
     rows = rows.withColumn("firm", F.concat(*KINDS))
     loose = [
-        _judged(kind, F.filter(_matches(F.col("text"), pattern), lambda span: ~F.exists("firm", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))), F.col("text"), False)
+        _judged(kind, F.filter(_matches(F.col("text"), pattern), lambda span: ~F.exists("firm", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))), False)
         for kind, pattern in LOOSE.items()
     ]
-    firm = [_judged(kind, F.col(kind), F.col("text"), True) for kind in KINDS]
+    firm = [_judged(kind, F.col(kind), True) for kind in KINDS]
     judged = rows.select("doc_id", F.concat(*firm, *loose).alias("spans")).checkpoint()
 
     each = judged.select(F.inline("spans"))
