@@ -71,6 +71,12 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = 2048, end_id: int = 1)
     )
 
 
-def write_buckets(pieces: DataFrame, path: str) -> None:
-    """Stores the pieces as Parquet, each length in its own folder."""
+def write_buckets(pieces: DataFrame, path: str) -> DataFrame:
+    """Stores the pieces as Parquet, each length in its own folder, and returns them as stored.
+
+    Every task writes one file for each length that it holds, so nothing is shuffled and a
+    training job can read sequences of one length alone.
+    """
     pieces.write.partitionBy("length").parquet(path)
+    columns = [c for c in pieces.columns if c != "length"]
+    return pieces.sparkSession.read.schema(pieces.select(*columns, "length").schema).parquet(path)

@@ -96,8 +96,9 @@ def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
-    """Pieces of all documents in sequences of 2048 tokens or a smaller power of two."""
-    pieces = packing.pack(read_table(spark, tables, "documents"), default_tokenizer(), longest=2048, end_id=1)
+    """Pieces of all documents in sequences of 2048 tokens or a smaller power of two, read from the buckets of each length."""
+    packed = packing.pack(read_table(spark, tables, "documents"), default_tokenizer(), longest=2048, end_id=1)
+    pieces = packing.write_buckets(packed, f"{scratch_dir(spark, 'sequences')}/pieces")
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
