@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -326,6 +326,26 @@ def reject_summary(rejects: DataFrame, bronze: DataFrame) -> DataFrame:
     )
 
 
+def reject_repairs(bronze: DataFrame) -> DataFrame:
+    """Every rejected line, and the earliest later file with a valid line of the same order and item.
+
+    Rejects and deliveries of one order and item stand in one order of time, so each reject looks
+    up the next delivery without meeting all of them. A line without order number or item stays open.
+    """
+    key = ["sales_order_number", "item"]
+    valid, rejects = quality.split_rejects(bronze)
+    rejects = rejects.select(*key, "file_name", "file_row_number", "error_reason", F.unix_micros("stg_modified_ts").alias("at"))
+    arrived = valid.dropna(subset=key).groupBy(*key, "stg_modified_ts").agg(F.min("file_name").alias("by"))
+    arrived = arrived.select(*key, F.unix_micros("stg_modified_ts").alias("at"), F.struct("stg_modified_ts", "by").alias("repair"))
+    later = Window.partitionBy(*key).orderBy(F.col("at").desc()).rangeBetween(Window.unboundedPreceding, -1)
+    both = rejects.dropna(subset=key).unionByName(arrived, allowMissingColumns=True).withColumn("repair", F.min("repair").over(later))
+    known = both.where(F.col("error_reason").isNotNull())
+    unknown = rejects.where(F.col("sales_order_number").isNull() | F.col("item").isNull())
+    return known.unionByName(unknown, allowMissingColumns=True).select(
+        "file_name", "file_row_number", "error_reason", *key, F.col("repair.by").alias("repaired_by"), F.col("repair.stg_modified_ts").alias("repaired_at")
+    )
+
+
 def approx_item_buyers(latest: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct buyers (trimmed, lower-cased email) per item, HyperLogLog++."""
     buyer = F.lower(F.trim(F.col("email")))

@@ -12,7 +12,7 @@ from strata.functions.keyvalue import is_json
 from strata.lake import Lake
 from strata.operators.graph import connected_components
 from strata.operators.quantiles import exact_percentiles, values_at_ranks
-from strata.plans import analytics_run, bronze, catalog, gold, report, sales
+from strata.plans import analytics_run, bronze, catalog, gold, report, revenue, sales
 from strata.sources import landing
 from strata.streaming import jobs
 
@@ -112,3 +112,30 @@ def test_attribution_carries_the_last_click_over_days(spark):
     ).selectExpr("order_id", "user_id", "CAST(order_ts AS timestamp) AS order_ts", "'paid' AS status", "CAST(1 AS decimal(12,2)) AS total_amount")
     got = {r.order_id: r.touch_id for r in gold.campaign_attribution(users, orders, touches).collect()}
     assert got == {1: "c", 2: "d", 4: "a"}
+
+
+def test_rejects_are_repaired_by_the_next_valid_delivery(spark):
+    # Made-up sales lines: (file, row, hour of the file, order, item, quantity); without a quantity a line is invalid.
+    lines = [("a", 1, 1, "o", "i", None), ("b", 1, 1, "o", "i", 1), ("d", 1, 3, "o", "i", 1), ("c", 1, 3, "o", "i", 1), ("e", 1, 4, "o", "i", 1),
+             ("e", 2, 4, "o", "i", None), ("a", 2, 1, "o", None, None), ("a", 3, 1, "o", "I", None), ("b", 2, 2, "o", "i", None), ("b", 3, 2, "o", None, 1)]
+    rows = spark.createDataFrame(lines, "file_name string, file_row_number long, hour int, sales_order_number string, item string, quantity int")
+    bronze_rows = rows.withColumn("stg_modified_ts", F.timestamp_seconds(F.col("hour") * 3600)).withColumn("order_date", F.lit("2024-01-01").cast("date")).withColumn("unitprice", F.lit(1))
+    got = {(r.file_name, r.file_row_number): r.repaired_by for r in sales.reject_repairs(bronze_rows).collect()}
+    assert got == {("a", 1): "c", ("e", 2): None, ("a", 2): None, ("a", 3): None, ("b", 2): "c"}
+
+
+def test_discount_shares_add_up_to_the_discount(spark):
+    # Made-up orders: a discount that thirds can't split, a line that was taken back, and an order worth nothing.
+    orders = spark.createDataFrame([(1, "1.00"), (2, "0.05"), (3, "9.00"), (4, None)], "order_id long, discount string").selectExpr(
+        "order_id", "CAST(discount AS decimal(12,2)) AS discount", "7L AS user_id", "'web' AS channel", "'paid' AS status", "TIMESTAMP '2024-01-01 00:00:00' AS order_ts"
+    )
+    lines = [(1, 1, 1), (1, 2, 1), (1, 3, 1), (2, 1, 3), (2, 2, -1), (3, 1, 1), (3, 2, -1), (4, 1, 1)]
+    rows = spark.createDataFrame(lines, "order_id long, line_no int, quantity int").selectExpr(
+        "*", "line_no * 10L AS product_id", "CAST(10 AS decimal(12,2)) AS unit_price", "CAST(NULL AS decimal(5,2)) AS discount_pct"
+    )
+    products = spark.createDataFrame([(10, "t", 4)], "product_id long, product_type string, cost int").withColumn("cost", F.col("cost").cast("decimal(12,2)"))
+    got = {(r.order_id, r.line_no): (str(r.discount_share), r.margin and str(r.margin)) for r in revenue.sales_line_margins(orders, rows, products).collect()}
+    assert [got[1, n][0] for n in (1, 2, 3)] == ["0.33", "0.34", "0.33"]
+    assert [got[2, n][0] for n in (1, 2)] == ["0.08", "-0.03"]
+    assert got[3, 1][0] == got[3, 2][0] == got[4, 1][0] == "0.00"
+    assert got[4, 1] == ("0.00", "6.00") and got[1, 2][1] is None
