@@ -155,3 +155,18 @@ def test_stream_archives_what_it_has_read(spark, workdir):
     rows = jobs.stream_sales_elt(spark, paths, f"{workdir}/checkpoint").collect()
     assert [r.quantity for r in rows if r.sales_order_number == "SO1"] == [Decimal(7)]
     assert [files for _, _, files in os.walk(paths.landing) if files] == []
+
+
+def test_several_files_in_a_batch_merge_like_one_after_the_other(spark, workdir):
+    results = []
+    for size in (1, 4):
+        paths = _paths(f"{workdir}/{size}")
+        for day, (name, text) in enumerate([("z", FILE_A), ("b", FILE_C), ("c", FILE_B), ("a", FILE_A)], start=1):
+            _land(paths.store, f"supply_sales_{name}.csv", text, dt.datetime(2024, 3, day))
+        rows = jobs.stream_sales_elt(spark, paths, f"{workdir}/{size}/checkpoint", size).drop("created_ts", "modified_ts")
+        results.append(sorted(map(tuple, rows.collect()), key=repr))
+        assert len(os.listdir(f"{workdir}/{size}/checkpoint/commits")) // 2 == 4 // size
+    assert results[0] == results[1]
+    so1 = next(r for r in results[1] if r[0] == "SO1")
+    assert (so1[6], so1[10], so1[12], so1[13]) == (2, 2, "supply_sales_a.csv", dt.datetime(2024, 3, 1))
+    assert sum(r[0] == "SO6" for r in results[1]) == 3
