@@ -10,8 +10,9 @@ import struct
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Word encodings kept by each Python worker, about 250 bytes each; all are forgotten beyond it.
-KEPT_WORDS = 1_500_000
+#: Word encodings kept by each Python worker, about 150 bytes each; all are forgotten beyond it. A
+#: worker shares its machine's memory with Spark, and a dict doubles its own just above this size.
+KEPT_WORDS = 690_000
 #: White space next to white space, or the mark put before words that follow no space.
 _ODD = re.compile(r"\s\s|\0")
 
@@ -33,13 +34,14 @@ class _Words(dict):
         self.tokenizer = tokenizer
         self.model = tokenizer.model
         self.letters = _byte_letters()
+        self.space = chr(self.letters[ord(" ")])
 
     def __missing__(self, key: str) -> bytes:
         bare = key[:1] == "\0"
         word = key[1:] if bare else key
         if word.isalpha():  # the tokenizer's splitter leaves letters, and a space before them, together
-            text = word if bare else " " + word
-            tokens = self.model.tokenize(text.encode().decode("latin-1").translate(self.letters))
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            tokens = self.model.tokenize(letters if bare else self.space + letters)
             ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
         elif word[-1:] in (",", ".") and word[:-1].isalpha():
             ids = self[key[:-1]] + self["\0" + word[-1]]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import sys
 import zlib
 
 import numpy as np
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from strata.llm import decontamination, fingerprints, language_id, language_model, line_dedup, near_duplicates, packing, personal_data, resampling, token_files
 from strata.llm.elias_fano import EliasFano
-from strata.llm.encoding import TextEncoder, encode_whole, read_tokenizer
+from strata.llm.encoding import KEPT_WORDS, TextEncoder, encode_whole, read_tokenizer
 from strata.llm.words import hash_words, shingles, text_bytes
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -71,6 +72,13 @@ def test_encoding_equals_the_library(texts):
         assert encoder.encode(text) == encode_whole(library, text)
 
 
+def test_kept_word_encodings_fit_beside_spark():
+    encoder, rng = TextEncoder(read_tokenizer(TOKENIZER)), random.Random(5)
+    encoder.encode(" ".join("".join(rng.choice(WORDS) for _ in range(3)) for _ in range(20_000)))
+    each = sum(sys.getsizeof(word) + sys.getsizeof(ids) for word, ids in encoder.words.items()) / len(encoder.words)
+    assert each * KEPT_WORDS < 100 << 20
+
+
 def test_packing_loses_no_token(docs, none, texts):
     rows = packing.pack(docs, TOKENIZER, longest=64).collect()
     library = Tokenizer.from_file(TOKENIZER)
