@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from strata.lake import Lake
 from strata.plans import gold, silver
 from strata.session import read_table
-from strata.streaming import analytics
+from strata.sources import keyvalue
+from strata.streaming import analytics, jobs
 from strata.streaming.jobs import CurrentTable
 
-
-
 def rows_of(df):
     return sorted(map(repr, df.select(sorted(df.columns)).collect()))
 
@@ -56,3 +55,46 @@ def test_changed_order_takes_back_its_share(spark, workdir):
     # One order moves to another day and amount, one is cancelled, and an older version changes nothing.
     second = batch((1, 7, "2024-01-02", "paid", "12", 2), (2, 7, "2024-01-01", "cancelled", None, 2), (1, 7, "2024-01-05", "paid", "99", 0))
     assert changes(second) == {(7, "2024-01-01"): (-2, -1, -10.0), (7, "2024-01-02"): (1, 1, 12.0)}
+
+
+def counting(spark, df):
+    """``df``, and an accumulator of how many of its rows are worked out."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return df.mapInPandas(count, df.schema), seen
+
+
+def test_upsert_works_a_batch_out_once(spark, workdir):
+    table = CurrentTable(f"{workdir}/table", f"{workdir}/staging", ("k",), ("v",))
+    for batch_id, rows in enumerate(([(1, 1), (2, 1)], [(2, 2), (2, 0), (3, 1)])):
+        batch, seen = counting(spark, spark.createDataFrame(rows, "k int, v int"))
+        table.upsert(batch, batch_id)
+        assert seen.value == len(rows)
+    assert sorted(map(tuple, table.read(spark, batch.schema).collect())) == [(1, 1), (2, 2), (3, 1)]
+
+
+def test_ticket_stream_parses_each_line_once(spark, workdir, monkeypatch):
+    """Invented export lines, one of them broken."""
+    parse, counters = keyvalue.parse, []
+
+    def counted(exports, spec):
+        exports, seen = counting(spark, exports)
+        counters.append(seen)
+        return parse(exports, spec)
+
+    monkeypatch.setattr(keyvalue, "parse", counted)
+    items = [f'{{"Item": {{"ticket_id": {{"S": "t{k}"}}, "status": {{"S": "open"}}}}}}' for k in range(3)] + ["{broken"]
+    args = (spark, f"{workdir}/arrivals", f"{workdir}/checkpoint", f"{workdir}/table", f"{workdir}/quarantine")
+    for day in (1, 2):
+        rows = spark.createDataFrame([(f"e{day}", item) for item in items], "export_file string, item string")
+        rows = rows.select("export_file", F.lit(f"2024-01-0{day}").cast("timestamp").alias("exported_at"), "item")
+        rows.coalesce(1).write.mode("append").parquet(f"{workdir}/arrivals")
+        found = jobs.stream_current_tickets(*args)
+    assert [seen.value for seen in counters] == [4, 4]
+    assert sorted((r.ticket_id, r.status, r.last_exported_at.day) for r in found.collect()) == [(f"t{k}", "open", 2) for k in range(3)]
+    assert spark.read.parquet(f"{workdir}/quarantine").count() == 2
